@@ -77,7 +77,7 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
             _version(F.col(START), F.col(source), F.lit(False), F.struct(*[F.col(a) for a in attrs])).alias("v"),
         ).groupBy(*keys).agg(F.collect_list("v").alias("init_v"))
         grouped = grouped.join(init, keys, "left")
-        start_versions = F.coalesce(F.col("init_v"), F.lit(None).cast(version_type), F.array().cast(version_type))
+        start_versions = F.array_sort(F.coalesce(F.col("init_v"), F.array().cast(version_type)))
     else:
         start_versions = F.array().cast(version_type)
 
@@ -87,8 +87,12 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
     def step(acc: Column, e: Column) -> Column:
         vs = acc["v"]
         t = e["t"]
-        prev = F.array_max(F.filter(vs, lambda v: v["s"] <= t))
-        has_next = F.exists(vs, lambda v: v["s"] > t)
+        # Versions stay sorted by start. A row later than every start (the usual case)
+        # only looks at the last version; only late rows scan the list.
+        last = F.try_element_at(vs, F.lit(-1))
+        in_order = last.isNull() | (t > last["s"])
+        prev = F.when(in_order, last).otherwise(F.array_max(F.filter(vs, lambda v: v["s"] <= t)))
+        has_next = F.when(in_order, F.lit(False)).otherwise(F.exists(vs, lambda v: v["s"] > t))
         same = _null_safe_equal(prev["a"], e["a"], tracked)
         is_new = F.size(vs) == 0
         outcome = (F.when(prev.isNull(), F.lit("insert"))
@@ -96,7 +100,8 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
                    .when(~has_next & same, F.lit("skip"))
                    .otherwise(F.lit("insert")))
         new_v = _version(t, e["f"], has_next, e["a"])
-        vs2 = (F.when(outcome == "insert", F.array_append(vs, new_v))
+        appended = F.array_append(vs, new_v)
+        vs2 = (F.when(outcome == "insert", F.when(in_order, appended).otherwise(F.array_sort(appended)))
                .when(outcome == "replace", F.transform(vs, lambda v: F.when(v["s"] == t, new_v).otherwise(v)))
                .otherwise(vs))
         entry = F.struct(e["f"].alias("f"), t.alias("t"), outcome.alias("outcome"),
@@ -104,7 +109,7 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
         return F.struct(vs2.alias("v"), F.array_append(acc["log"], entry).alias("log"))
 
     folded = grouped.select(*keys, F.aggregate("evs", init_state, step).alias("st"))
-    return folded.select(*keys, F.array_sort(F.col("st")["v"]).alias("versions"), F.col("st")["log"].alias("log"))
+    return folded.select(*keys, F.col("st")["v"].alias("versions"), F.col("st")["log"].alias("log"))
 
 
 def _struct_ddl(df: DataFrame, names: Sequence[str]) -> str:
