@@ -19,7 +19,7 @@ FRACTION = "decimal(5,4)"
 QTY = "decimal(6,0)"
 TOTAL = "decimal(14,2)"
 OUT = "decimal(38,9)"
-TOLERANCE = F.lit(0.1).cast("decimal(2,1)")
+TOLERANCE = "0.1"
 
 FLAGS = ("is_valid_cstmr_id", "is_valid_prd_id", "is_valid_dscnt_id", "is_valid_line_ttl", "is_valid_str_id",
          "is_valid_emply_id", "is_valid_crncy", "is_valid_trn_type", "is_valid_invc_ttl")
@@ -45,7 +45,7 @@ def imputed_type(trn_type: Column, invoice: Column) -> Column:
 
 
 def within(a: Column, b: Column) -> Column:
-    return F.coalesce(F.abs(a - b) <= TOLERANCE, F.lit(False))
+    return F.coalesce(F.abs(a - b) <= F.lit(TOLERANCE).cast("decimal(2,1)"), F.lit(False))
 
 
 def check_variant(value: Column, offered: Column) -> Column:

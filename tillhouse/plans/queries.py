@@ -557,3 +557,99 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         r = r.select(F.lit(spec.feed).alias("table"), F.lit("landing").alias("layer"), "check", "column", "value", "passed")
         out = r if out is None else out.unionByName(r)
     return out
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _job_root(spark: SparkSession, purpose: str):
+    from tillhouse.plans import jobs as J
+    from tillhouse.session import scratch_dir
+    return J.Warehouse(spark, scratch_dir(spark, purpose))
+
+
+def land_pos_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every point-of-sale file (first delivery) into a Parquet landing table
+    partitioned by (loaded_part, loaded_batch); a replay overwrites only its partitions.
+    The per-file landing gate is evaluated alongside (see ``transaction_file_gate``)."""
+    from tillhouse.plans import jobs as J
+    from tillhouse.sources import batches as B
+    wh = _job_root(spark, "land_pos_lines")
+    run = J.Run.start("land_pos_lines")
+    rows = S.first_delivery(S.read_table(spark, base_dir, "pos_lines"))
+    B.landing_append(B.stamp_batch(rows, run.task_id, run.run_id, run.now), wh.landing("transactions"))
+    landed = B.read_landing(spark, wh.landing("transactions"), C.TRANSACTIONS)
+    return landed.select(*C.TRANSACTIONS.names, "loaded_batch", "loaded_part", "batch_load_ts", "create_date",
+                         "create_task_id", "create_task_run_id")
+
+
+def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read each feed's landing mark (1900 before any load), advance it once per file in
+    arrival order, and read it again: one row per feed with both marks."""
+    from tillhouse.plans import jobs as J
+    wh = _job_root(spark, "high_water_marks")
+    rows = []
+    for feed in S.RAW_FEEDS:
+        before = wh.log.mark(J.LANDING, feed)
+        files = S.read_table(spark, base_dir, feed).groupBy("src_file").agg(F.min("arrived_at").alias("a")) \
+            .orderBy("a", "src_file").collect()
+        log_rows = [("high_water_marks", J.LANDING, feed, r["a"].date(), r["a"], r["src_file"], None, False)
+                    for r in files]
+        if log_rows:
+            wh.log._append(log_rows)
+        rows.append((J.LANDING, feed, before, wh.log.mark(J.LANDING, feed), len(files)))
+    return spark.createDataFrame(rows, "dataset_name string, table_name string, mark_before timestamp, "
+                                       "mark_after timestamp, files bigint")
+
+
+def full_refresh_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every product file, clear the product marks and rebuild the dimension from all
+    landed files; running the refresh twice gives the same rows."""
+    from tillhouse.plans import jobs as J
+    from tillhouse.sources import batches as B
+    wh = _job_root(spark, "full_refresh_products")
+    run = J.Run.start("full_refresh_products")
+    feed = S.first_delivery(S.read_table(spark, base_dir, "product_feed"))
+    B.landing_append(B.stamp_batch(feed, run.task_id, run.run_id, run.now), wh.landing("products"))
+    landed = B.read_landing(spark, wh.landing("products"), C.PRODUCTS).select(*C.PRODUCTS.names, "src_file",
+                                                                              "arrived_at")
+    J.full_refresh(wh, landed, C.PRODUCTS, run, lambda f: D.load_products(f))
+    dim = J.full_refresh(wh, landed, C.PRODUCTS, J.Run.start("full_refresh_products"), lambda f: D.load_products(f))
+    return dim.select("prd_surr_key", "prd_id", "prd_ctgry", "prd_sub_ctgry", "prd_cost", "prd_color", "prd_sizes",
+                      START, END, ACTIVE)
+
+
+def currency_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each exchange-rate reply's feed rows as one headed CSV under
+    raw/currency/YYYY/MM/DD/HH/ and read the files back as the landing scan does."""
+    from tillhouse.session import scratch_dir
+    from tillhouse.sources import batches as B
+    root = scratch_dir(spark, "currency_feed_files")
+    rows = currency_feed(spark, base_dir)
+    cols = C.CURRENCY.names
+    B.raw_csv_sink(rows, "currency", root, cols).collect()
+    back = B.csv_batch_scan(spark, f"{root}/raw/currency", C.CURRENCY)
+    return back.select(*cols, "batch")
+
+
+def conform_clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean increment (gated files, deduplicated per file) with the declared
+    column order, types and descriptions; a NULL required value fails the whole write."""
+    from tillhouse.session import scratch_dir
+    from tillhouse.sources import batches as B
+    lines = _wh(spark, base_dir).lines
+    required = [c for c in C.TRANSACTIONS.required]
+    conformed = B.conform_to_spec(lines, C.TRANSACTIONS, required=required)
+    path = scratch_dir(spark, "conform_clean_transactions")
+    B.clean_overwrite(conformed, path)
+    return spark.read.parquet(path)
+
+
+def load_transactions(spark: SparkSession, base_dir: str, files_per_run: int = 250) -> DataFrame:
+    """Apply every point-of-sale file in arrival order through the transaction job and
+    return the resulting fact table."""
+    from tillhouse.plans import jobs as J
+    wh = _job_root(spark, "load_transactions")
+    job = J.TransactionJob(_wh(spark, base_dir))
+    J.run_transaction_files(wh, S.read_table(spark, base_dir, "pos_lines"), job, J.Run.start("load_transactions"),
+                            files_per_run=files_per_run)
+    return J.FactStore(wh).read()

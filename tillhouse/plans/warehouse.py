@@ -67,14 +67,28 @@ class Warehouse:
     from the stored layer.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True, pos: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.materialize = materialize
+        self._pos = pos
 
     def table(self, name: str) -> DataFrame:
+        if name == "pos_lines" and self._pos is not None:
+            return self._pos
         return read_table(self.spark, self.base_dir, name)
 
+    DIMENSIONS = ("customers", "products", "stores", "employees", "discounts", "currency", "weather",
+                  "location_pairs", "locations")
+
+    def for_pos(self, pos: DataFrame) -> "Warehouse":
+        """A view that validates other point-of-sale rows (one arriving file) against this
+        warehouse's dimensions, reusing them when already built."""
+        view = Warehouse(self.spark, self.base_dir, materialize=False, pos=pos)
+        for name in self.DIMENSIONS:
+            setattr(view, name, getattr(self, name))
+        return view
+
     def _stored(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.materialize else df
 
