@@ -587,15 +587,14 @@ def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
     arrival order, and read it again: one row per feed with both marks."""
     from tillhouse.plans import jobs as J
     wh = _job_root(spark, "high_water_marks")
+    run = J.Run.start("high_water_marks")
     rows = []
     for feed in S.RAW_FEEDS:
         before = wh.log.mark(J.LANDING, feed)
         files = S.read_table(spark, base_dir, feed).groupBy("src_file").agg(F.min("arrived_at").alias("a")) \
             .orderBy("a", "src_file").collect()
-        log_rows = [("high_water_marks", J.LANDING, feed, r["a"].date(), r["a"], r["src_file"], None, False)
-                    for r in files]
-        if log_rows:
-            wh.log._append(log_rows)
+        if files:
+            wh.log.record_arrivals(run, J.LANDING, feed, [(r["src_file"], r["a"]) for r in files])
         rows.append((J.LANDING, feed, before, wh.log.mark(J.LANDING, feed), len(files)))
     return spark.createDataFrame(rows, "dataset_name string, table_name string, mark_before timestamp, "
                                        "mark_after timestamp, files bigint")
