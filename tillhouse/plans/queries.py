@@ -482,6 +482,62 @@ def _per_file(df: DataFrame, checks: list[Q.Check]) -> DataFrame:
     return r.select("src_file", "column", F.col("value").cast("bigint").alias("value"), "passed")
 
 
+# Reference SQL (DuckDB dialect) over the raw feed tables, used by the tests to check the
+# per-file landing checks independently of Spark.
+CHECK_MISSING_SQL = """
+SELECT src_file, col AS "column", CAST(SUM(CASE WHEN v IS NULL OR v = '' THEN 1 ELSE 0 END) AS BIGINT) AS value,
+       SUM(CASE WHEN v IS NULL OR v = '' THEN 1 ELSE 0 END) = 0 AS passed
+FROM (SELECT src_file, 'cstmr_id' AS col, cstmr_id AS v FROM customer_feed
+      UNION ALL SELECT src_file, 'cstmr_tel', cstmr_tel FROM customer_feed)
+GROUP BY src_file, col
+"""
+
+CHECK_ALLOWED_VALUES_SQL = """
+SELECT src_file, 'cstmr_gender' AS "column",
+       CAST(SUM(CASE WHEN cstmr_gender IS NOT NULL AND cstmr_gender <> ''
+                      AND cstmr_gender NOT IN ('F', 'M', 'O', 'U', 'D') THEN 1 ELSE 0 END) AS BIGINT) AS value,
+       SUM(CASE WHEN cstmr_gender IS NOT NULL AND cstmr_gender <> ''
+                 AND cstmr_gender NOT IN ('F', 'M', 'O', 'U', 'D') THEN 1 ELSE 0 END) = 0 AS passed
+FROM customer_feed GROUP BY src_file
+"""
+
+CHECK_PATTERN_SQL = """
+SELECT src_file, 'cstmr_brthdy' AS "column",
+       CAST(SUM(CASE WHEN cstmr_brthdy IS NOT NULL AND cstmr_brthdy <> '' AND NOT regexp_full_match(
+           cstmr_brthdy, '\\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\\d|3[01])') THEN 1 ELSE 0 END) AS BIGINT) AS value,
+       SUM(CASE WHEN cstmr_brthdy IS NOT NULL AND cstmr_brthdy <> '' AND NOT regexp_full_match(
+           cstmr_brthdy, '\\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\\d|3[01])') THEN 1 ELSE 0 END) = 0 AS passed
+FROM customer_feed GROUP BY src_file
+"""
+
+CHECK_FORMAT_SQL = """
+WITH v AS (
+  SELECT src_file, 'trn_unit_prc' AS col, trn_unit_prc AS v, '\\d+(\\.\\d+)?' AS p FROM pos_lines
+  UNION ALL SELECT src_file, 'trn_qty', trn_qty, '\\d+' FROM pos_lines
+  UNION ALL SELECT src_file, 'trn_line_ttl', trn_line_ttl, '-?\\d+(\\.\\d+)?' FROM pos_lines
+  UNION ALL SELECT src_file, 'trn_invc_ttl', trn_invc_ttl, '-?\\d+(\\.\\d+)?' FROM pos_lines)
+SELECT src_file, col AS "column",
+       CAST(SUM(CASE WHEN v IS NOT NULL AND v <> '' AND NOT regexp_full_match(v, p) THEN 1 ELSE 0 END) AS BIGINT) AS value,
+       SUM(CASE WHEN v IS NOT NULL AND v <> '' AND NOT regexp_full_match(v, p) THEN 1 ELSE 0 END) = 0 AS passed
+FROM v GROUP BY src_file, col
+"""
+
+CHECK_ROW_COUNT_SQL = """
+SELECT t AS "table", src_file, CAST(COUNT(*) AS BIGINT) AS value, COUNT(*) > 0 AS passed FROM (
+  SELECT 'pos_lines' AS t, src_file FROM pos_lines UNION ALL SELECT 'customer_feed', src_file FROM customer_feed
+  UNION ALL SELECT 'product_feed', src_file FROM product_feed UNION ALL SELECT 'store_feed', src_file FROM store_feed
+  UNION ALL SELECT 'employee_feed', src_file FROM employee_feed UNION ALL SELECT 'promo_feed', src_file FROM promo_feed
+  UNION ALL SELECT 'rate_payloads', src_file FROM rate_payloads)
+GROUP BY t, src_file
+"""
+
+CHECK_FAILED_ROWS_SQL = """
+SELECT dscnt_start_date, dscnt_end_date, dscnt_value, dscnt_desc, dscnt_ctgry, dscnt_sub_ctgry, src_file
+FROM promo_feed
+WHERE try_strptime(trim(dscnt_start_date), '%Y-%m-%d') > try_strptime(trim(dscnt_end_date), '%Y-%m-%d')
+"""
+
+
 def check_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = S.read_table(spark, base_dir, "customer_feed")
     return _per_file(feed, [Q.check_missing_check(c) for c in C.CUSTOMERS.required])
@@ -651,4 +707,7 @@ def load_transactions(spark: SparkSession, base_dir: str, files_per_run: int = 2
     job = J.TransactionJob(_wh(spark, base_dir))
     J.run_transaction_files(wh, S.read_table(spark, base_dir, "pos_lines"), job, J.Run.start("load_transactions"),
                             files_per_run=files_per_run)
-    return J.FactStore(wh).read()
+    fact = J.FactStore(wh).read()
+    if fact is None:
+        return spark.createDataFrame([], "trn_id string, trn_date timestamp, src_file string, created_src_file string")
+    return fact
