@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import whole_seconds
@@ -22,19 +22,37 @@ def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     return dim.select(*[F.col(c).alias(prefix + c) for c in columns])
 
 
+def day_buckets(start: Column, end: Column, lo: Column, hi: Column) -> Column:
+    """The days of ``[start, end]`` that fall inside ``[lo, hi]`` (possibly none)."""
+    first = F.greatest(F.to_date(start), lo)
+    last = F.least(F.to_date(end), hi)
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+
+
 def point_in_time_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], at: Column,
-                       columns: Sequence[str], prefix: str, how: str = "left") -> DataFrame:
+                       columns: Sequence[str], prefix: str, how: str = "left",
+                       day_range: tuple[Column, Column] | None = None) -> DataFrame:
     """Attach the dimension version whose key equals and whose closed validity interval
-    contains ``at`` cut to whole seconds. Dimension columns are renamed ``prefix + name``."""
+    contains ``at`` cut to whole seconds. Dimension columns are renamed ``prefix + name``.
+
+    A key with a long history (a currency's daily rates) would make the range residual
+    test every version of the key for every line. With ``day_range`` = (first, last sale
+    day), each version is listed once per day it covers inside that range and the sale
+    day joins as a second equality, so a line meets only the versions of its own day.
+    """
     wanted = list(dict.fromkeys([*[r for _, r in on], START, END, *columns]))
     d = prefixed(dim, prefix, wanted)
     probe = whole_seconds(at)
     cond = None
+    if day_range is not None:
+        d = d.withColumn(prefix + "_day", F.explode(day_buckets(d[prefix + START], d[prefix + END], *day_range)))
+        cond = F.to_date(probe) == d[prefix + "_day"]
     for left, right in on:
         eq = df[left] == d[prefix + right]
         cond = eq if cond is None else cond & eq
     cond = cond & (d[prefix + START] <= probe) & (probe <= d[prefix + END])
-    return df.join(d, cond, how)
+    out = df.join(d, cond, how)
+    return out.drop(prefix + "_day") if day_range is not None else out
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], columns: Sequence[str],
@@ -50,32 +68,36 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], co
 
 
 def discount_match(lines: DataFrame, discounts: DataFrame, line_id: Sequence[str], value: str, at: str,
-                   category: str, sub_category: str, columns: Sequence[str], prefix: str = "d_") -> DataFrame:
-    """Per line, the one promotion granting its discount.
+                   category: str, sub_category: str, columns: Sequence[str], prefix: str = "d_",
+                   day_range: tuple[Column, Column] | None = None) -> DataFrame:
+    """Attach to each line the one promotion granting its discount (NULLs if none).
 
     A promotion version matches when it is valid at the sale time, its value equals the
     line's discount numerically, the sale day lies within its start and end dates, and its
     (category, sub-category) equals the product's or its category is 'Unknown' (wildcard).
-    The hash key is the discount value; the rest is a residual. Among matches the specific
-    promotion beats a wildcard, then the latest start date, then the greatest key values.
-    Returns ``line_id`` plus the chosen promotion's ``columns`` (prefixed); unmatched lines
-    are absent.
+    The hash keys are the value and, with ``day_range``, the sale day (each promotion is
+    listed once per day it runs inside the range); the rest is a residual. Among matches a
+    specific promotion beats a wildcard, then the latest start, then the greatest key
+    values — a top-1 window on the line, so no join back is needed.
     """
     wanted = list(dict.fromkeys(["dscnt_value", "dscnt_start_date", "dscnt_end_date", "dscnt_ctgry",
                                  "dscnt_sub_ctgry", START, END, *columns]))
     d = prefixed(discounts, prefix, wanted)
     probe = whole_seconds(F.col(at))
-    day = F.to_date(F.col(at))
-    specific = (d[prefix + "dscnt_ctgry"] == F.col(category)) & (d[prefix + "dscnt_sub_ctgry"] == F.col(sub_category))
-    wildcard = d[prefix + "dscnt_ctgry"] == F.lit("Unknown")
+    day = F.to_date(probe)
+    c, s = d[prefix + "dscnt_ctgry"], d[prefix + "dscnt_sub_ctgry"]
     cond = ((F.col(value) == d[prefix + "dscnt_value"])
             & (d[prefix + START] <= probe) & (probe <= d[prefix + END])
             & (d[prefix + "dscnt_start_date"] <= day) & (day <= d[prefix + "dscnt_end_date"])
-            & (specific | wildcard))
-    keep = [prefix + c for c in columns]
-    matched = lines.select(*line_id, value, at, category, sub_category).join(d, cond, "inner")
-    rank = F.struct((~wildcard).alias("specific"), F.col(prefix + "dscnt_start_date").alias("start"),
-                    F.col(prefix + "dscnt_ctgry").alias("c"), F.col(prefix + "dscnt_sub_ctgry").alias("s"),
-                    F.col(prefix + START).alias("v"))
-    best = matched.groupBy(*line_id).agg(F.max_by(F.struct(*[F.col(c) for c in keep]), rank).alias("_m"))
-    return best.select(*line_id, *[F.col("_m")[c].alias(c) for c in keep])
+            & (((c == F.col(category)) & (s == F.col(sub_category))) | (c == F.lit("Unknown"))))
+    if day_range is not None:
+        d = d.withColumn(prefix + "_day", F.explode(day_buckets(d[prefix + "dscnt_start_date"],
+                                                                d[prefix + "dscnt_end_date"], *day_range)))
+        cond = cond & (day == d[prefix + "_day"])
+    joined = lines.join(d, cond, "left")
+    rank = Window.partitionBy(*line_id).orderBy(
+        (F.col(prefix + "dscnt_ctgry") != F.lit("Unknown")).desc_nulls_last(),
+        F.col(prefix + "dscnt_start_date").desc_nulls_last(), F.col(prefix + "dscnt_ctgry").desc_nulls_last(),
+        F.col(prefix + "dscnt_sub_ctgry").desc_nulls_last(), F.col(prefix + START).desc_nulls_last())
+    picked = joined.withColumn("_rank", F.row_number().over(rank)).filter(F.col("_rank") == 1).drop("_rank")
+    return picked.drop(prefix + "_day") if day_range is not None else picked

@@ -21,7 +21,7 @@ from tillhouse.operators import quality as Q
 from tillhouse.operators.cleanse import cast_transactions
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.fact import MEASURES, fact_keys, fact_measures, trn_id
-from tillhouse.operators.joins import lookup_join, point_in_time_join, prefixed
+from tillhouse.operators.joins import discount_match, lookup_join, point_in_time_join
 from tillhouse.operators.marts import calendar_fields
 from tillhouse.operators.scd import END, START
 from tillhouse.operators.validate import (FLAGS, OUT, all_flags, check_variant, expected_line_total, imputed_type,
@@ -156,6 +156,14 @@ class Warehouse:
         s = F.sum("_line_total").over(Window.partitionBy("src_file", "trn_invc_id")).cast(OUT)
         return with_e.withColumn("_s", s)
 
+    @cached_property
+    def sale_days(self) -> tuple:
+        """First and last sale day of the point-of-sale feed, as scalar subqueries over one
+        pruned column; they bound the day buckets of the range joins."""
+        day = F.to_date(F.try_to_timestamp(F.trim(F.col("trn_date")), F.lit("yyyy-MM-dd HH:mm:ss")))
+        pos = self.table("pos_lines").select(day.alias("d"))
+        return pos.agg(F.min("d")).scalar(), pos.agg(F.max("d")).scalar()
+
     @cached_property
     def resolved(self) -> DataFrame:
         """Lines with the customer, product, store and currency versions at sale time, the
@@ -169,29 +177,15 @@ class Warehouse:
                                ["str_id", "str_surr_key", "str_name", "str_sz", "str_city", "str_cntry", "str_lat",
                                 "str_lon"], "s_")
         x = point_in_time_join(x, self.currency.dimension, [("trn_crncy", "crncy_cd")], at,
-                               ["crncy_surr_key", "crncy_rt_usd", "crncy_sbl"], "r_")
+                               ["crncy_surr_key", "crncy_rt_usd", "crncy_sbl"], "r_", day_range=self.sale_days)
         x = lookup_join(x, self.employees.dimension, [("trn_emply_id", "emply_id")], ["emply_surr_key"], "e_")
         return self._choose_promotion(x)
 
     def _choose_promotion(self, x: DataFrame) -> DataFrame:
-        """J3 as a left join plus a top-1 window on the line, so no join back is needed."""
         cols = ["dscnt_surr_key", "dscnt_start_date", "dscnt_end_date", "dscnt_value", "dscnt_desc", "dscnt_ctgry",
                 "dscnt_sub_ctgry", START, END]
-        d = prefixed(self.discounts.dimension, "d_", cols)
-        probe = whole_seconds(F.col("trn_date"))
-        day = F.to_date(F.col("trn_date"))
-        specific = (d["d_dscnt_ctgry"] == F.col("p_prd_ctgry")) & (d["d_dscnt_sub_ctgry"] == F.col("p_prd_sub_ctgry"))
-        wildcard = d["d_dscnt_ctgry"] == F.lit("Unknown")
-        cond = ((F.col("trn_dscnt") == d["d_dscnt_value"])
-                & (d["d_" + START] <= probe) & (probe <= d["d_" + END])
-                & (d["d_dscnt_start_date"] <= day) & (day <= d["d_dscnt_end_date"])
-                & (specific | wildcard))
-        joined = x.join(d, cond, "left")
-        rank = Window.partitionBy(*LINE_ID).orderBy(
-            (F.col("d_dscnt_ctgry") != F.lit("Unknown")).desc_nulls_last(), F.col("d_dscnt_start_date").desc_nulls_last(),
-            F.col("d_dscnt_ctgry").desc_nulls_last(), F.col("d_dscnt_sub_ctgry").desc_nulls_last(),
-            F.col("d_" + START).desc_nulls_last())
-        return joined.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank")
+        return discount_match(x, self.discounts.dimension, LINE_ID, "trn_dscnt", "trn_date", "p_prd_ctgry",
+                              "p_prd_sub_ctgry", cols, "d_", day_range=self.sale_days)
 
     @cached_property
     def flagged(self) -> DataFrame:
