@@ -10,6 +10,7 @@ fact row, the latest-arriving line and the first file of every line.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -164,10 +165,24 @@ class Warehouse:
         pos = self.table("pos_lines").select(day.alias("d"))
         return pos.agg(F.min("d")).scalar(), pos.agg(F.max("d")).scalar()
 
+    def build_dimensions(self) -> None:
+        """Build (and store) the independent dimensions concurrently: each is a chain of
+        small jobs, so running them side by side keeps the executors busy."""
+        waves = [("customers", "products", "stores", "employees", "discounts", "currency", "weather"), ("locations",)]
+        for wave in waves:
+            todo = [n for n in wave if n not in self.__dict__]
+            if len(todo) > 1:
+                with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                    list(pool.map(lambda n: getattr(self, n), todo))
+            for n in todo:
+                getattr(self, n)
+
     @cached_property
     def resolved(self) -> DataFrame:
         """Lines with the customer, product, store and currency versions at sale time, the
         employee, and the chosen promotion (all left joins)."""
+        if self.materialize:
+            self.build_dimensions()
         at = F.col("trn_date")
         x = point_in_time_join(self.lines, self.customers.dimension, [("trn_cstmr_id", "cstmr_id")], at,
                                ["cstmr_id", "cstmr_surr_key", "cstmr_city", "cstmr_cntry"], "c_")
