@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Every Unicode white-space character: tab to carriage return, the file/group/record/unit
+# separators, space, next line, no-break space, ogham space, the en/em spaces to hair
+# space, line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _NON_ALNUM = r"([^\p{L}\p{N}])"
 
 
 def trim_all(c: Column) -> Column:
-    """Trim every kind of Unicode white space (tabs, no-break spaces) from both ends."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Trim every kind of Unicode white space (tabs, no-break spaces) from both ends.
+
+    A character-set trim, not a regex: it touches only the ends of each value."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column) -> Column:
