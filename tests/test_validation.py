@@ -65,3 +65,11 @@ def test_marts_over_the_tiny_warehouse(spark, folder):
     assert len(sales) == 1 and sales[0]["store_sales"] == Decimal("32.000000000")
     seg = Q.customer_segmentation(spark, folder).collect()
     assert {r["segment"] for r in seg} == {"Returning 1"}
+
+
+def test_quarantine_reasons_count_each_flag(spark, folder):
+    rows = Q.quarantine_reasons(spark, folder).collect()
+    total = {k: sum(r[k] for r in rows) for k in ("lines", "rejected", "failed_line_ttl", "failed_cstmr_id",
+                                                  "failed_trn_type", "failed_invc_ttl", "failed_prd_id")}
+    assert total == {"lines": 8, "rejected": 4, "failed_line_ttl": 1, "failed_cstmr_id": 1, "failed_trn_type": 1,
+                     "failed_invc_ttl": 1, "failed_prd_id": 0}

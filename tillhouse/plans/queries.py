@@ -257,6 +257,16 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.agg(F.count(F.lit(1)).cast("bigint").alias("invalid_rows")).withColumn("alert", F.col("invalid_rows") > 0)
 
 
+def quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per point-of-sale file: lines checked, lines rejected, and how many fail each of the
+    nine validity flags (a line can fail several)."""
+    f = _wh(spark, base_dir).flagged
+    return f.groupBy("src_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(~F.expr(" AND ".join(FLAGS))).cast("bigint").alias("rejected"),
+        *[F.count_if(~F.col(c)).cast("bigint").alias(c.replace("is_valid_", "failed_")) for c in FLAGS])
+
+
 def check_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).flagged.select(*LINE_ID, "trn_sz", "trn_cl")
 
