@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_boundaries, sunday_week, year_boundaries
+from tillhouse.functions.dates import month_boundaries
 
 OUT = "decimal(38,9)"
 

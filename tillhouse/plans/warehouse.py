@@ -27,7 +27,7 @@ from tillhouse.operators.marts import calendar_fields
 from tillhouse.operators.scd import END, START
 from tillhouse.operators.validate import (FLAGS, OUT, all_flags, check_variant, expected_line_total, imputed_type,
                                           is_sale_invoice, within)
-from tillhouse.functions.dates import whole_seconds
+from tillhouse.functions.text import trim_all
 from tillhouse.plans import dimensions as D
 from tillhouse.sources.feeds import arrival_order, read_table
 
@@ -161,7 +161,7 @@ class Warehouse:
     def sale_days(self) -> tuple:
         """First and last sale day of the point-of-sale feed, as scalar subqueries over one
         pruned column; they bound the day buckets of the range joins."""
-        day = F.to_date(F.try_to_timestamp(F.trim(F.col("trn_date")), F.lit("yyyy-MM-dd HH:mm:ss")))
+        day = F.to_date(F.try_to_timestamp(trim_all(F.col("trn_date")), F.lit("yyyy-MM-dd HH:mm:ss")))
         pos = self.table("pos_lines").select(day.alias("d"))
         return pos.agg(F.min("d")).scalar(), pos.agg(F.max("d")).scalar()
 
