@@ -635,8 +635,8 @@ def _job_root(spark: SparkSession, purpose: str):
 
 def land_pos_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every point-of-sale file (first delivery) into a Parquet landing table
-    partitioned by (loaded_part, loaded_batch); a replay overwrites only its partitions.
-    The per-file landing gate is evaluated alongside (see ``transaction_file_gate``)."""
+    partitioned by (loaded_part, loaded_batch); a replayed batch supersedes only its own
+    rows. The per-file landing gate is evaluated alongside (see ``transaction_file_gate``)."""
     from tillhouse.plans import jobs as J
     from tillhouse.sources import batches as B
     wh = _job_root(spark, "land_pos_lines")
@@ -704,8 +704,7 @@ def conform_clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _wh(spark, base_dir).lines
     required = [c for c in C.TRANSACTIONS.required]
     conformed = B.conform_to_spec(lines, C.TRANSACTIONS, required=required)
-    path = scratch_dir(spark, "conform_clean_transactions")
-    B.clean_overwrite(conformed, path)
+    path = B.clean_write(conformed, scratch_dir(spark, "conform_clean_transactions"))
     return spark.read.parquet(path)
 
 
