@@ -73,3 +73,65 @@ def test_batch_ids_by_hand(spark, data_dir, scale):
     got = {(r["feed"], r["src_file"], r["loaded_batch"], r["deliveries"], r["row_count"])
            for r in Q.batch_ids(spark, folder).collect()}
     assert got == expected
+
+
+def _title(s: str) -> str:
+    out, prev = [], None
+    for ch in s:
+        out.append(ch.upper() if prev is None or not prev.isalnum() else ch.lower())
+        prev = ch
+    return "".join(out)
+
+
+def _clean_customer(r):
+    import datetime as dt
+    import re
+
+    from tillhouse import catalog as C
+    out = {}
+    for col in C.CUSTOMERS.columns:
+        v = r[col.name]
+        base = v.strip() if v is not None else None
+        bad = base is None or base == "" or (col.pattern is not None and not re.fullmatch(
+            col.pattern.lstrip("^").rstrip("$"), base, flags=re.ASCII))
+        if col.default is not None and bad:
+            val = col.default
+            if col.type == "date":
+                val = dt.date.fromisoformat(val)
+        elif base is None:
+            val = None
+        elif col.type == "date":
+            try:
+                val = dt.datetime.strptime(base, "%Y-%m-%d").date()
+            except ValueError:
+                val = None
+        elif col.case == "upper":
+            val = base.upper()
+        elif col.case == "keep":
+            val = base
+        else:
+            val = _title(base)
+        out[col.name] = val
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clean_customers_by_hand(spark, data_dir, scale):
+    import datetime as dt
+
+    from tillhouse import catalog as C
+    folder = str(data_dir / scale)
+    best = {}
+    for r in _rows(folder, "customer_feed"):
+        c = _clean_customer(r)
+        stamp = dt.datetime.strptime(r["src_file"].rsplit("_", 1)[1][:15], "%Y%m%dT%H%M%S")
+        # Greatest row: latest stamp, then greatest values in column order with NULL lowest.
+        rank = (stamp, *[(v is not None, v) for k, v in c.items() if k != "cstmr_id"])
+        if c["cstmr_id"] not in best or rank > best[c["cstmr_id"]][0]:
+            best[c["cstmr_id"]] = (rank, c)
+    def key(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    expected = sorted((tuple(c[n] for n in C.CUSTOMERS.names) for _, c in best.values()), key=key)
+    got = sorted((tuple(r[n] for n in C.CUSTOMERS.names) for r in Q.clean_customers(spark, folder).collect()), key=key)
+    assert got == expected
