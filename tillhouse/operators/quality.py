@@ -106,6 +106,24 @@ def landing_checks(spec: TableSpec, required: Iterable[str] | None = None,
     return checks
 
 
+def typed_layer_checks(spec: TableSpec, present: Sequence[str], range_checks: dict | None = None) -> list[Check]:
+    """Checks of a typed layer (clean or star): the table is not empty and required columns
+    are present; declared ranges hold. Patterns and formats apply to landing only."""
+    checks: list[Check] = [check_row_count_check()]
+    checks += [Check("missing_count", c, F.count_if(F.col(c).isNull()), _zero) for c in spec.required if c in present]
+    for c, (lo, hi) in (range_checks or {}).items():
+        if c in present:
+            checks += check_range_checks(c, lo, hi)
+    return checks
+
+
+def unique_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """D4 as report rows: how many key values repeat."""
+    u = check_unique(df, keys)
+    return u.select(F.lit("duplicate_count").alias("check"), F.lit(",".join(keys)).alias("column"),
+                    F.col("value").cast("double").alias("value"), "passed")
+
+
 def evaluate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """Evaluate ``checks`` in one aggregate; one output row per (group, check)."""
     by = list(by)

@@ -613,15 +613,41 @@ def check_failed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every declared landing check of every raw feed, evaluated in one pass per feed."""
-    out = None
+    """Every declared check of every table at its three layers, one aggregate per table:
+    landing (raw strings: missing, patterns, named formats, allowed values, tolerated
+    invalid percentages), clean (row count, required values, uniqueness of the key) and
+    star (row count, required values, uniqueness of key and version start)."""
+    wh = _wh(spark, base_dir)
+    parts = []
+
+    def add(table: str, layer: str, report: DataFrame) -> None:
+        parts.append(report.select(F.lit(table).alias("table"), F.lit(layer).alias("layer"), "check", "column",
+                                   "value", "passed"))
+
     for spec in (C.TRANSACTIONS, C.CUSTOMERS, C.PRODUCTS, C.STORES, C.EMPLOYEES, C.DISCOUNTS):
         feed = S.read_table(spark, base_dir, spec.feed)
         tol = C.INVALID_PERCENT_LIMITS if spec is C.CUSTOMERS else None
         req = C.TRANSACTIONS_LANDING_REQUIRED if spec is C.TRANSACTIONS else None
-        r = Q.evaluate(feed, Q.landing_checks(spec, required=req, tolerances=tol, row_count=True))
-        r = r.select(F.lit(spec.feed).alias("table"), F.lit("landing").alias("layer"), "check", "column", "value", "passed")
-        out = r if out is None else out.unionByName(r)
+        add(spec.name, "landing", Q.evaluate(feed, Q.landing_checks(spec, required=req, tolerances=tol, row_count=True)))
+    cleans = {"transactions": (C.TRANSACTIONS, wh.lines, LINE_ID),
+              "customers": (C.CUSTOMERS, clean_customers(spark, base_dir), ["cstmr_id"]),
+              "products": (C.PRODUCTS, _clean_latest(spark, base_dir, C.PRODUCTS, C.PRODUCTS.names), ["prd_id"]),
+              "stores": (C.STORES, clean_stores(spark, base_dir), ["str_id"]),
+              "employees": (C.EMPLOYEES, clean_employees(spark, base_dir), ["emply_id"]),
+              "discounts": (C.DISCOUNTS, clean_discounts(spark, base_dir), C.DISCOUNTS.names)}
+    for table, (spec, df, keys) in cleans.items():
+        add(table, "clean", Q.evaluate(df, Q.typed_layer_checks(spec, df.columns)))
+        add(table, "clean", Q.unique_report(df, keys))
+    stars = [(wh.customers, ["cstmr_id", START]), (wh.products, ["prd_id", START]), (wh.stores, ["str_id", START]),
+             (wh.discounts, [*C.DISCOUNTS.natural_key, START]), (wh.currency, ["crncy_cd", START]),
+             (wh.employees, ["emply_id"]), (wh.weather, list(C.WEATHER.natural_key))]
+    ranges = {"wthr_tmp_avg": C.TEMPERATURE_RANGE}
+    for h, keys in stars:
+        add(h.spec.name, "star", Q.evaluate(h.dimension, Q.typed_layer_checks(h.spec, h.dimension.columns, ranges)))
+        add(h.spec.name, "star", Q.unique_report(h.dimension, keys))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
