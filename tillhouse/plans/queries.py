@@ -164,8 +164,12 @@ def scd2_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scd2_late_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _wh(spark, base_dir).customers.dimension
-    return d.filter("_late").select("cstmr_id", START, END, ACTIVE, "src_file")
+    """Versions whose start is the batch time of a row that arrived late (its key already
+    had a later version), with the file that inserted the version."""
+    h = _wh(spark, base_dir).customers
+    late = (fold_log(h.folded, ["cstmr_id"]).filter("late")
+            .select("cstmr_id", F.col("batch_time").alias(START)).distinct())
+    return h.dimension.join(late, ["cstmr_id", START], "left_semi").select("cstmr_id", START, END, ACTIVE, "src_file")
 
 
 def current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
