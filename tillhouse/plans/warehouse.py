@@ -91,7 +91,9 @@ class Warehouse:
         return view
 
     def _stored(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        if self.materialize and self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        return df
 
     def _stored_load(self, h: D.HistoryLoad) -> D.HistoryLoad:
         h.dimension = self._stored(h.dimension)
