@@ -4,9 +4,11 @@ Every function takes the session and the folder that holds the tables as Parquet
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm import exact_dedup
+from tillhouse.llm import exact_dedup, nearest, packing, token_counts, token_files, toxicity
+from tillhouse.llm.storage import shared_folder
+from tillhouse.llm.tokens import tokenizer_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,56 @@ SELECT doc_id,
        sha256(bare) AS text_sha256
 FROM d
 """
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in its training sequence of at most 2048 tokens."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "sequence_length", "step_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens. The digest cache
+    starts empty; name a lasting path in ``token_counts.count_tokens`` to keep it."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                       shared_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Chain:
+    """A chain over what the labels tell: first whether a text is of low quality, then whether it is toxic."""
+    labels = table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    return toxicity.train(docs, labels, ["low_quality", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the chain's probabilities and whether it is held to be toxic."""
+    docs = table(spark, folder, "documents")
+    chain = toxicity_model(spark, docs, folder)
+    return toxicity.score(docs, chain).withColumn("toxic", F.col("p_toxic") >= chain.cutoffs[-1])
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to compressed files and describe what is read back."""
+    path = shared_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"))
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+NEAREST_VECTORS_SQL = """
+WITH v AS (
+  SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(1024 * CAST(x AS DOUBLE)) AS DOUBLE)) AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+s AS (
+  SELECT q.vec_id AS query_id, c.vec_id, CAST(list_inner_product(q.v, c.v) AS BIGINT) AS score
+  FROM v q, v c WHERE q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank, vec_id, score
+FROM s QUALIFY rank <= 10
+"""

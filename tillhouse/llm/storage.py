@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,3 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}  # by application; executors fetch the file when they start
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for functions of this package: the first call of a Spark application sends
+    the package to the executors, which may not have it installed."""
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).resolve().parents[1]
+        folder = _SHIPPED[context.applicationId] = tempfile.TemporaryDirectory()
+        archive = f"{folder.name}/{package.name}.zip"
+        with zipfile.ZipFile(archive, "w") as z:
+            for source in package.rglob("*.py"):
+                z.write(source, source.relative_to(package.parent))
+        context.addPyFile(archive)
+    return df.mapInArrow(function, schema)
