@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm import exact_dedup, nearest, packing, token_counts, token_files, toxicity
+from tillhouse.llm import exact_dedup, nearest, ngram_join, packing, token_counts, token_files, toxicity
 from tillhouse.llm.storage import shared_folder
 from tillhouse.llm.tokens import tokenizer_path
 
@@ -85,3 +85,9 @@ s AS (
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank, vec_id, score
 FROM s QUALIFY rank <= 10
 """
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the size of its set of five-word shingles and its group of similar documents."""
+    groups = ngram_join.linked_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", F.col("n_features").alias("n_shingles"), F.col("component").alias("component_id"), "links")
