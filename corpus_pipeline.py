@@ -9,16 +9,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm import exact_dedup
+from tillhouse.llm import exact_dedup, ngram_join, packing, queries, suffix_dedup, toxicity
 from tillhouse.llm.storage import stored
+from tillhouse.llm.tokens import tokenizer_path
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return toxicity.without_toxic(docs, queries.toxicity_model(spark, docs, folder))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return ngram_join.one_of_each_group(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return suffix_dedup.without_repeats(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+
+
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("suffix-array dedup", cut_repeated_passages),
+    ("packing", pack),
 ]
 
 

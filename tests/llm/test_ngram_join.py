@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tillhouse.llm import queries as Q
 from tillhouse.llm.components import components
-from tillhouse.llm.ngram_join import linked_groups
+from tillhouse.llm.ngram_join import least_difference, linked_groups, parities
 
 
 def brute_force(rows):
@@ -70,3 +71,12 @@ def test_components_of_long_paths(spark):
     random.Random(1).shuffle(links)
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {7: 7, 8: 7, 9: 7} | {i: 500 for i in range(500, 540)}
+
+
+def test_parities_never_exceed_the_difference():
+    draw = np.random.default_rng(4)
+    for sizes in [(1, 1), (40, 50), (300, 70), (5000, 4000)]:
+        pool = draw.integers(0, 1 << 63, 6000, dtype=np.uint64)
+        a, b = (np.unique(draw.choice(pool, n)) for n in sizes)
+        x, y = (parities(s, np.zeros(len(s), int), np.array([len(s)]))[0] for s in (a, b))
+        assert least_difference(x, y) <= len(np.setxor1d(a, b)) and least_difference(x, x) == 0

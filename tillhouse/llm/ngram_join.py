@@ -11,6 +11,8 @@ same order. Sets within reach of the next band sign for it too.
 
 Sets that share a signature are compared with the smallest of them. What then still lies in
 different components is compared pair by pair, except inside a signature's largest component.
+Most pairs are ruled out by the parities of their feature counts in a few partitions: two sets
+differ in at least as many features as parities.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from tillhouse.llm.storage import map_batches, stored
 
 WORDS = 5
 SIMILARITY = 0.75  # the signatures below are made for it
-BAND = 4  # a band's largest size over its smallest
-SINGLES = 64  # up to this size of a band each feature is a partition of its own
-COMMON = 0.01  # share of the documents that makes a feature common
+BAND = 2  # a band's largest size over its smallest
+# Features to a partition, by the band's largest size. Sets of the band then fill enough
+# partitions: fewer than one in 10**12 does not. In small bands a partition is one feature.
+SINGLES, PAIRS = 64, 256
+COMMON = 0.001  # share of the documents that makes a feature common
 
 
 def feature_sets(column) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +65,28 @@ def set_keys(features: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, mix(sums ^ mix(sizes.astype(np.uint64))).view(np.int64)
 
 
+def parities(features: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, the parity of its features' number in each of 256 partitions or more, by size."""
+    bits = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int) + 2)
+    ends = np.cumsum(bits)
+    flags = np.bincount((ends - bits)[doc] + (features & (bits[doc] - 1).astype(np.uint64)).astype(np.int64), minlength=int(bits.sum())) & 1
+    packed = np.packbits(flags.astype(np.uint8), bitorder="little").tobytes()
+    return [packed[(e - b) // 8:e // 8] for e, b in zip(ends.tolist(), bits.tolist())]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of features that two sets don't share, from their parities."""
+    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * min(len(a), len(b))
+    for longer in (8 * len(a), 8 * len(b)):
+        while longer > bits:  # fold the finer partitions into coarser ones
+            longer //= 2
+            if len(a) > len(b):
+                x = x >> longer ^ x & (1 << longer) - 1
+            else:
+                y = y >> longer ^ y & (1 << longer) - 1
+    return (x ^ y).bit_count()
+
+
 def signatures(features: np.ndarray, doc: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures and the place of the text that each belongs to."""
     if not len(doc):
@@ -75,7 +101,8 @@ def signatures(features: np.ndarray, doc: np.ndarray, common: np.ndarray) -> tup
         chosen = signs[doc]
         d, f = doc[chosen], features[chosen]
         largest = (BAND ** (band + 1))[d].astype(np.uint64)
-        part = np.where(largest <= SINGLES, f >> np.uint64(1), ((f >> np.uint64(32)) * largest) >> np.uint64(32))
+        cells = np.where(largest < PAIRS, largest, largest >> np.uint64(1))
+        part = np.where(largest < SINGLES, f >> np.uint64(1), ((f >> np.uint64(32)) * cells) >> np.uint64(32))
         part = np.where(frequent[chosen], f >> np.uint64(1) | np.uint64(1 << 63), part)  # common features come last, one by one
         order = np.lexsort((part, d))
         d, f, part = d[order], f[order], part[order]
@@ -113,21 +140,23 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             sizes, keys = set_keys(features, doc, len(part))
             rows += len(part)
             values, counts = np.unique(features, return_counts=True)
-            often = counts >= max(3, COMMON * len(part))
+            often = counts > 1
             seen.append((values[often], counts[often]))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys), pa.array(sizes), pa.nulls(len(part), pa.int64())], names=names)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys), pa.array(sizes), pa.array(parities(features, doc, sizes), pa.binary()),
+                                              pa.nulls(len(part), pa.int64())], names=names)
         if seen:
             values, place = np.unique(np.concatenate([v for v, _ in seen]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([c for _, c in seen]), len(values)).astype(np.int64)
             often = counts >= COMMON * rows
             values = pa.array(values[often].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(values), pa.int64()), values, pa.array(counts[often]), pa.array(np.full(len(values), rows))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(values), pa.int64()), values, pa.array(counts[often]), pa.nulls(len(values), pa.binary()),
+                                              pa.array(np.full(len(values), rows))], names=names)
 
-    names = ["id", "key", "n", "rows"]
-    first = stored(map_batches(texts, sets, "id long, key long, n long, rows long"), "sets")
+    names = ["id", "key", "n", "parities", "rows"]
+    first = stored(map_batches(texts, sets, "id long, key long, n long, parities binary, rows long"), "sets")
     rows = first.where("rows IS NULL").select("id", "key", "n")
     nodes = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    # features in a hundredth of all documents: a hundred times the mean size of a set at most
+    # features in a thousandth of all documents: a thousand times the mean size of a set at most
     least = COMMON * rows.count()
     common = first.where("rows IS NOT NULL").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = spark.sparkContext.broadcast(np.sort(common.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)))
@@ -156,12 +185,25 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         """Those of the pairs of keys whose sets are similar, as pairs of their nodes' ids."""
         a, b = (nodes.select(F.col("key").alias(k), F.col("id").alias(f"{k}_id"), F.col("n").alias(f"{k}_n")) for k in "ab")
         near = pairs.join(a, "a").join(b, "b").where("4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)").select("a_id", "b_id")
-        near = stored(near, "pairs")
+        of = first.where("rows IS NULL").select("id", "n", "parities").dropDuplicates(["id"])
+        near = near.join(of.toDF("a_id", "a_n", "a"), "a_id").join(of.toDF("b_id", "b_n", "b"), "b_id").select("a_id", "b_id", "a_n", "b_n", "a", "b")
+        near = stored(map_batches(near, can_link, "a_id long, b_id long"), "pairs")
         wanted = near.select(F.col("a_id").alias("id")).union(near.select("b_id")).distinct()
         own = stored(texts.dropna(subset=["id"]).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
         both = near.join(own.toDF("a_id", "a_text"), "a_id").join(own.toDF("b_id", "b_text"), "b_id")
         return stored(map_batches(both, compare, "a long, b long"), "similar")
 
+    def can_link(batches) -> Iterator:
+        """Jaccard similarity bounds the features that two sets may not share."""
+        import pyarrow as pa
+
+        for part in batches:
+            a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
+            sizes = part.column("a_n").to_numpy() + part.column("b_n").to_numpy()
+            most = sizes * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+            kept = pa.array(np.fromiter(map(least_difference, a, b), np.int64, len(part)) <= most)
+            yield pa.RecordBatch.from_arrays([part.column(c).filter(kept) for c in ("a_id", "b_id")], names=["a_id", "b_id"])
+
     def compare(batches) -> Iterator:
         import pyarrow as pa
 
@@ -190,6 +232,12 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     F.coalesce("component", "id").alias("component")))
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their component; rows with a null id stay."""
+    dropped = linked_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_dropped"))
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+
+
 def _across_components(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of keys with a common signature in different components, the smaller key first. Of
     each signature the most frequent component's members meet the others only."""

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm import exact_dedup, nearest, ngram_join, packing, token_counts, token_files, toxicity
+from tillhouse.llm import (exact_dedup, nearest, ngram_join, packing, substring_dedup, suffix_dedup, token_counts, token_files,
+                           toxicity)
 from tillhouse.llm.storage import shared_folder
 from tillhouse.llm.tokens import tokenizer_path
 
@@ -91,3 +92,17 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the size of its set of five-word shingles and its group of similar documents."""
     groups = ngram_join.linked_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.col("n_features").alias("n_shingles"), F.col("component").alias("component_id"), "links")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document what passages of 50 bytes and more of earlier documents leave of it."""
+    found = suffix_dedup.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document what earlier passages of 20 words and more leave of it."""
+    found = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -156,3 +156,19 @@ def score(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str =
 
     rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string").alias("_text"))
     return map_batches(rows, run, f"`{id_col}` long, " + ", ".join(f"`{n}` double" for n in names[1:]))
+
+
+def without_toxic(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose last category's probability stays below its cutoff."""
+    model = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def run(batches) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                p = model.value.predict(part.column(text_col).to_pylist())[:, -1]
+                yield part.filter(pa.array(p < model.value.cutoffs[-1]))
+
+    return map_batches(docs, run, docs.schema)
