@@ -9,7 +9,7 @@ least one such signature in common. Features that many documents share come last
 of partitions. They hardly ever make a signature, and nothing is lost, since all sets use the
 same order. Sets within reach of the next band sign for it too.
 
-Sets that share a signature are compared with the smallest of them. What then still lies in
+Sets that share a signature are compared with the one of them that shares most. What then still lies in
 different components is compared pair by pair, except inside a signature's largest component.
 Most pairs are ruled out by the parities of their feature counts in a few partitions: two sets
 differ in at least as many features as parities.
@@ -32,6 +32,7 @@ BAND = 2  # a band's largest size over its smallest
 # Features to a partition, by the band's largest size. Sets of the band then fill enough
 # partitions: fewer than one in 10**12 does not. In small bands a partition is one feature.
 SINGLES, PAIRS = 64, 256
+COUNTED_TOGETHER = 1 << 22  # features of a partition; one that is alone among so many is not common
 COMMON = 0.001  # share of the documents that makes a feature common
 
 
@@ -134,16 +135,24 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         """A row for each text, and one for each feature that is common in this partition."""
         import pyarrow as pa
 
-        seen, rows = [], 0
+        seen, rows, waiting = [], 0, []
+
+        def count() -> None:
+            values, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            seen.append((values[counts > 1], counts[counts > 1]))
+            waiting.clear()
+
         for part in slices(batches, "text"):
             features, doc = feature_sets(part.column("text"))
             sizes, keys = set_keys(features, doc, len(part))
             rows += len(part)
-            values, counts = np.unique(features, return_counts=True)
-            often = counts > 1
-            seen.append((values[often], counts[often]))
+            waiting.append(features)
+            if sum(map(len, waiting)) > COUNTED_TOGETHER:
+                count()
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys), pa.array(sizes), pa.array(parities(features, doc, sizes), pa.binary()),
                                               pa.nulls(len(part), pa.int64())], names=names)
+        if waiting:
+            count()
         if seen:
             values, place = np.unique(np.concatenate([v for v, _ in seen]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([c for _, c in seen]), len(values)).astype(np.int64)
@@ -175,11 +184,14 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             signature, owner = signatures(features[fresh[doc]], doc[fresh[doc]], frequent.value)
             yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(keys[owner])], names=["signature", "key"])
 
-    by_signature = Window.partitionBy("signature").orderBy("key")
+    group = Window.partitionBy("signature")
     signed = map_batches(texts, sign, "signature long, key long").repartition("signature")
-    shared = stored(signed.withColumn("centre", F.first("key").over(by_signature))
-                    .withColumn("last", F.last("key").over(by_signature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-                    .where("centre != last").select("signature", "key", "centre").distinct(), "signatures")
+    shared = signed.withColumn("size", F.count("*").over(group)).withColumn("several", F.min("key").over(group) != F.max("key").over(group))
+    shared = stored(shared.where("several").drop("several"), "signatures")
+    # the text that others were made from shares more with them than they do with each other
+    weight = shared.groupBy("key").agg(F.sum("size").alias("weight"))
+    shared = stored(shared.join(weight, "key").withColumn("centre", F.first("key").over(group.orderBy(F.desc("weight"), "key")))
+                    .select("signature", "key", "centre").distinct(), "signatures")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Those of the pairs of keys whose sets are similar, as pairs of their nodes' ids."""
@@ -219,7 +231,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             linked = pa.array(100 * common >= 75 * (sizes - common))
             yield pa.RecordBatch.from_arrays([part.column(c).filter(linked) for c in ("a_id", "b_id")], names=["a", "b"])
 
-    tried = stored(shared.where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct(), "tried")
+    tried = stored(shared.where("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), "tried")
     links = similar(tried)
     rest = _across_components(shared, nodes, components(links)).join(tried, ["a", "b"], "left_anti")
     links = links.union(similar(rest))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tillhouse.llm.hashing import mix, powers, slices
 from tillhouse.llm.storage import map_batches, stored
 
-AT_ONCE = 1 << 21  # symbols
+AT_ONCE = 1 << 19  # symbols
 INVERSE = np.uint64(pow(int(powers(1)[0]), -1, 1 << 64))
 
 
