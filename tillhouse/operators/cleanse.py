@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.patterns import FORMATS
 from tillhouse.functions.text import title_case, trim_all
 from tillhouse.spec import DATE, DECIMAL, LONG, STRING, TIMESTAMP, TITLE, UPPER, Col, TableSpec
 
@@ -42,6 +43,8 @@ def parse_typed(base: Column, type_: str, case: str = TITLE) -> Column:
 def cleanse_column(raw: Column, col: Col, apply_defaults: bool = True) -> Column:
     base = trim_all(raw)
     typed = parse_typed(base, col.type, col.case)
+    if apply_defaults and col.type == LONG and col.format:
+        typed = F.when(whole_match(base, FORMATS[col.format]), typed)
     if apply_defaults and col.default is not None:
         bad = base.isNull() | (base == F.lit(""))
         if col.pattern:

@@ -25,28 +25,25 @@ def fact_measures(price: Column, rate: Column, discount: Column, qty: Column, co
                   line_total: Column) -> dict[str, Column]:
     """Quantity and eight USD money measures; cost is not converted.
 
-    Exact decimal products of narrowed inputs, rounded half away from zero to cents.
+    Exact decimal products, rounded half away from zero to cents; see ``validate`` for widths.
     """
-    p = price.cast(PRICE)
-    r = rate.cast(RATE)
-    d = discount.cast(FRACTION)
-    keep = (F.lit(1) - d).cast(FRACTION)
-    q = qty.cast(QTY)
-    c = cost.cast(PRICE)
-    pr = p * r
-    sale = p * q * r * keep
-    dscnt = p * q * r * d
-    cost_q = c * q
+    r = rate.try_cast(RATE)
+    d = discount.try_cast(FRACTION)
+    keep = (F.lit(1) - d).try_cast(FRACTION)
+    q = qty.try_cast(QTY)
+    unit = (price.try_cast(PRICE) * r).try_cast("decimal(20,12)")
+    net, off = ((unit * share).try_cast("decimal(27,18)") for share in (keep, d))
+    cost_q = cost.try_cast(PRICE) * q
     return {
         "trn_sale_qty": qty.cast("bigint"),
-        "trn_reg_unit_prc": pr.cast(OUT),
-        "trn_dscnt_unit_prc": F.round(pr * d, 2).cast(OUT),
-        "trn_net_unit_prc": F.round(pr * keep, 2).cast(OUT),
-        "trn_ext_sale_dol": F.round(sale, 2).cast(OUT),
-        "trn_ext_dscnt_dol": F.round(dscnt, 2).cast(OUT),
+        "trn_reg_unit_prc": unit.cast(OUT),
+        "trn_dscnt_unit_prc": F.round(off, 2).cast(OUT),
+        "trn_net_unit_prc": F.round(net, 2).cast(OUT),
+        "trn_ext_sale_dol": F.round(net * q, 2).cast(OUT),
+        "trn_ext_dscnt_dol": F.round(off * q, 2).cast(OUT),
         "trn_ext_cost_dol": F.round(cost_q, 2).cast(OUT),
-        "trn_ext_grs_prft_dol": F.round(sale.cast("decimal(36,12)") - cost_q, 2).cast(OUT),
-        "trn_line_ttl": (line_total.cast(TOTAL) * r).cast(OUT),
+        "trn_ext_grs_prft_dol": F.round(net * q - cost_q, 2).cast(OUT),
+        "trn_line_ttl": (line_total.try_cast(TOTAL) * r).cast(OUT),
     }
 
 

@@ -28,9 +28,8 @@ def calendar_fields(day: Column) -> dict[str, Column]:
     }
 
 
-def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive (``date_key`` is yyyyMMdd)."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
+def date_dimension(days: DataFrame) -> DataFrame:
+    """One row per ``full_date`` of ``days``; ``date_key`` is its yyyyMMdd as a number."""
     f = calendar_fields(F.col("full_date"))
     return days.select(
         F.date_format("full_date", "yyyyMMdd").cast("bigint").alias("date_key"), "full_date",
@@ -38,13 +37,6 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
         f["month_name"].alias("calendar_month_name"), f["year"].alias("calendar_year"))
 
 
-def read_date_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """Load a date dimension CSV with a header."""
-    schema = ("date_key bigint, full_date date, week_in_year bigint, calendar_month bigint, "
-              "calendar_month_name string, calendar_year bigint")
-    return spark.read.schema(schema).csv(path, header=True)
-
-
 # ---------------------------------------------------------------- bands
 
 def temperature_band(t: Column) -> Column:

@@ -34,7 +34,7 @@ def _zero(v: Column) -> Column:
 
 
 def missing_count(c: str) -> Column:
-    return F.count_if(blank(F.col(c)))
+    return F.count_if(blank(F.col(c).cast("string")))
 
 
 def mismatch_count(c: str, pattern: str) -> Column:

@@ -1,11 +1,10 @@
 """Point-of-sale validation: imputation, variant checks, the nine validity flags and the
 accepted/rejected split.
 
-Money arithmetic is exact decimal arithmetic. Inputs are narrowed to declared widths before
-multiplying — price and cost ``decimal(12,2)``, rate ``decimal(12,6)``, discount and
-``1 - discount`` ``decimal(5,4)``, quantity ``decimal(6,0)`` — so that every product fits
-Spark's 38 digits without losing scale (``decimal(38,9) * decimal(38,9)`` would silently
-drop to 6 places).
+Money arithmetic is exact decimal arithmetic. Spark keeps 38 digits of a product and drops
+decimals beyond, so inputs and partial products are held at widths that fit: six decimals for
+prices, rates and fractions, ten digits for quantities. A value too large for its width makes
+the amount NULL, and with it the line invalid, instead of failing the query.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PRICE = "decimal(12,2)"
-RATE = "decimal(12,6)"
-FRACTION = "decimal(5,4)"
-QTY = "decimal(6,0)"
-TOTAL = "decimal(14,2)"
+PRICE = "decimal(15,6)"
+RATE = "decimal(13,6)"
+FRACTION = "decimal(7,6)"
+QTY = "decimal(10,0)"
+TOTAL = "decimal(24,9)"
 OUT = "decimal(38,9)"
 TOLERANCE = "0.1"
 
@@ -34,8 +33,8 @@ def is_sale_invoice(invoice: Column) -> Column:
 
 def expected_line_total(price: Column, discount: Column, qty: Column, invoice: Column) -> Column:
     """Price x (1 - discount) x quantity, negated unless the invoice starts with 'INV'."""
-    one_minus = (F.lit(1) - discount.cast(FRACTION)).cast(FRACTION)
-    amount = price.cast(PRICE) * one_minus * qty.cast(QTY)
+    one_minus = (F.lit(1) - discount.try_cast(FRACTION)).try_cast(FRACTION)
+    amount = price.try_cast(PRICE) * one_minus * qty.try_cast(QTY)
     return F.when(is_sale_invoice(invoice), amount).otherwise(-amount).cast(OUT)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog as C
 from tillhouse.functions.dates import OPEN_END, SINCE_ALWAYS, batch_time, sunday_week, ts_literal, year_boundaries
+from tillhouse.functions.text import trim_all
 from tillhouse.operators import marts as M
 from tillhouse.operators import quality as Q
 from tillhouse.operators.cleanse import cleanse, store_size
@@ -727,17 +728,27 @@ def currency_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the clean increment (gated files, deduplicated per file) with the declared
-    column order, types and descriptions; a NULL required value fails the whole write."""
+    """Write one clean row for each invoice line of all gated files, with the declared column
+    order, types and descriptions; a NULL required value fails the whole write."""
     from tillhouse.session import scratch_dir
     from tillhouse.sources import batches as B
-    lines = _wh(spark, base_dir).lines
+    wh = _wh(spark, base_dir)
+    passed = wh.pos_gate.filter("passed").select("src_file")
+    lines = _clean_transactions(wh.table("pos_lines").join(passed, "src_file", "left_semi"))
     required = [c for c in C.TRANSACTIONS.required]
     conformed = B.conform_to_spec(lines, C.TRANSACTIONS, required=required)
     path = B.clean_write(conformed, scratch_dir(spark, "conform_clean_transactions"))
     return spark.read.parquet(path)
 
 
+def build_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The date dimension: every day of the years in which point-of-sale lines have a date."""
+    day = F.to_date(F.try_to_timestamp(trim_all(F.col("trn_date")), F.lit("yyyy-MM-dd HH:mm:ss")))
+    span = S.read_table(spark, base_dir, "pos_lines").agg(F.min(day).alias("first"), F.max(day).alias("last")).dropna()
+    until = F.date_sub(F.add_months(F.trunc("last", "year"), 12), 1)
+    return M.date_dimension(span.select(F.explode(F.sequence(F.trunc("first", "year"), until)).alias("full_date")))
+
+
 def load_transactions(spark: SparkSession, base_dir: str, files_per_run: int = 250) -> DataFrame:
     """Apply every point-of-sale file in arrival order through the transaction job and
     return the resulting fact table."""

@@ -29,6 +29,7 @@ from tillhouse.operators.validate import (FLAGS, OUT, all_flags, check_variant,
                                           is_sale_invoice, within)
 from tillhouse.functions.text import trim_all
 from tillhouse.plans import dimensions as D
+from tillhouse.session import configure
 from tillhouse.sources.feeds import arrival_order, read_table
 
 LINE_ID = ["src_file", "trn_invc_id", "trn_line"]
@@ -307,12 +308,23 @@ class Warehouse:
                         F.col("s_str_cntry").alias("country")).distinct()
 
 
-_CACHE: dict[tuple[int, str], Warehouse] = {}
+_CACHE: dict[tuple, Warehouse] = {}
+
+
+def _state(spark: SparkSession, base_dir: str) -> tuple:
+    """Names, sizes and times of the feed files of a folder; they change when files arrive."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    tables = list(fs.listStatus(path))
+    files = [f for t in tables for f in (fs.listStatus(t.getPath()) if t.isDirectory() else [t])]
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
 
 
 def warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
-    """The warehouse of a folder, shared by the queries of one session."""
-    key = (id(spark), base_dir)
+    """The warehouse of a folder, shared by the queries of one session until its files change.
+    Batch times are UTC, so the session's time zone is set to it."""
+    configure(spark)
+    key = (id(spark), base_dir, _state(spark, base_dir))
     if key not in _CACHE:
         _CACHE[key] = Warehouse(spark, base_dir)
     return _CACHE[key]
