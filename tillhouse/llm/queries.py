@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm import (exact_dedup, nearest, ngram_join, packing, substring_dedup, suffix_dedup, token_counts, token_files,
+from tillhouse.llm import (exact_dedup, nearest, ngram_join, packing, pieces, substring_dedup, suffix_dedup, token_counts, token_files,
                            toxicity)
 from tillhouse.llm.storage import shared_folder
 from tillhouse.llm.tokens import tokenizer_path
@@ -106,3 +106,9 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """For every document what earlier passages of 20 words and more leave of it."""
     found = substring_dedup.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksums of the pieces of every chunk of every document."""
+    found = pieces.encode(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "chunk", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
