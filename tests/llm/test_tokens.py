@@ -21,7 +21,7 @@ TEXTS = [None, "", " ", "one two  three\n\n four", "a <|endoftext|> b", "é é
 def test_encoding_by_word_equals_the_library(name):
     e = Encoder(tokenizer_path(name))
     draw = random.Random(5)
-    parts = ["a", "B", "é", " ", "  ", "\n", "\t", " \n", "\xa0", " ", "'s", "12", "!", "<|endoftext|>", "\x1c", "́", "\x00"]
+    parts = ["a", "B", "é", " ", "  ", "\n", "\t", " \n", "\xa0", " ", "'s", "12", "!", ",", ".", " b.", " é,", " ª.", "<|endoftext|>", "\x1c", "́", "\x00"]
     texts = [t or "" for t in TEXTS] + ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(2000)]
     whole = [np.array(x.ids, "<u4").tobytes() for x in e.library.encode_batch(texts, add_special_tokens=False)]
     assert e.encode(texts) == whole

@@ -10,6 +10,7 @@ import re
 # a longer run of white space. Texts with such runs, or with what may be a special token, go
 # to the library whole.
 NOT_BY_WORD = re.compile(r"\s \s|<\|")
+MARKS = (",", ".")
 KNOWN_WORDS = 1_500_000  # in each Python process: about 300 MB
 
 
@@ -25,6 +26,7 @@ class Encoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, bytes] = {}  # by the word behind a blank
+        self.marks = dict(zip(MARKS, self._whole(list(MARKS))))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         import numpy as np
@@ -40,8 +42,12 @@ class Encoder:
             if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known.clear()
                 new = {w for words in cut if words for w in words[1:]}
-            words = list(new)
+            # a comma or full stop behind a letter is a token of its own
+            marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+            words = list(new.difference(marked).union({w[:-1] for w in marked}.difference(self.known)))
             self.known.update(zip(words, self._whole([" " + w for w in words])))
+            for w in marked:
+                self.known[w] = self.known[w[:-1]] + self.marks[w[-1]]
         whole = [t for t, words in zip(texts, cut) if t and words is None]
         first = [words[0] for words in cut if words]
         rest = iter(self._whole(whole))
