@@ -79,5 +79,8 @@ def test_texts_without_repeats_keep_their_rows(spark):
     got = suffix_dedup.without_repeats(docs)
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, long, "n"), (1, long, "a"), (2, "b", "b"), (3, None, "c"), (4, "", "d")], key=str)
+    # the last two bytes of the first character begin a repeat; a replacement character is text like any other
+    split = spark.createDataFrame([(1, "中" * 30), (2, "�席" + "中" * 20)], "doc_id long, text string")
+    assert [r.text for r in suffix_dedup.without_repeats(split).orderBy("doc_id").collect()] == ["中" * 30, "�"]
     for module in (suffix_dedup, substring_dedup):
         assert module.remove_repeats(docs.limit(0)).count() == 0

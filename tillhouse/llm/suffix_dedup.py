@@ -5,6 +5,8 @@ of equal suffixes at that depth are exactly the repeated windows (see ``repeats`
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
@@ -50,7 +52,20 @@ def render_bytes(column, stays: np.ndarray, begins: np.ndarray) -> list:
     return [pa.array(np.diff(begins)), spans, pa.array([whole[a:b] for a, b in zip(kept, kept[1:])], pa.binary())]
 
 
+def render_text(column, stays: np.ndarray, begins: np.ndarray) -> list:
+    """The characters of which every byte stays."""
+    import pyarrow as pa
+
+    data, _ = text_bytes(column)
+    if len(data):
+        first = np.flatnonzero((data & 0xC0) != 0x80)
+        stays = np.repeat(np.logical_and.reduceat(stays, first), np.diff(np.append(first, len(data))))
+    kept, whole = np.concatenate([[0], np.cumsum(stays)])[begins], data[stays].tobytes()
+    return [pa.array([whole[a:b].decode() for a, b in zip(kept, kept[1:])], pa.string())]
+
+
 BYTES = Sequences(byte_symbols, gram_ranks, render_bytes, WINDOW, GRAM, within=False)
+TEXTS = replace(BYTES, render=render_text)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,9 +77,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the repeated passages cut from their texts; split characters go as well. Null
-    texts stay null, and a text of which nothing is left stays as an empty one."""
-    kept = remove_repeats(docs.where(F.col(id_col).isNotNull()), id_col, text_col).select(
-        F.col(id_col).alias("_id"), F.regexp_replace(F.decode("kept", "UTF-8"), "�", "").alias("_kept")).dropDuplicates(["_id"])
+    """``docs`` with the repeated passages cut from their texts, and with them the characters that
+    they share a byte with. Null texts stay null, and a text of which nothing is left stays as an
+    empty one."""
+    kept = repeated(docs.where(F.col(id_col).isNotNull()), TEXTS, "kept string", id_col, text_col)
+    kept = kept.toDF("_id", "_kept").dropDuplicates(["_id"])
     text = F.when(F.col(text_col).isNull() | F.col("_kept").isNull(), F.col(text_col)).otherwise(F.col("_kept"))
     return docs.join(kept, docs[id_col] == kept["_id"], "left").withColumn(text_col, text).select(docs.columns)
