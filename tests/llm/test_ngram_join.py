@@ -4,9 +4,10 @@ import re
 import numpy as np
 import pytest
 
-from tillhouse.llm import queries as Q
+from tillhouse.llm import block_pairs, queries as Q
+from tillhouse.llm.block_pairs import least_difference, parities, partitions_for
 from tillhouse.llm.components import components
-from tillhouse.llm.ngram_join import least_difference, linked_groups, parities
+from tillhouse.llm.ngram_join import linked_groups
 
 
 def brute_force(rows):
@@ -54,6 +55,21 @@ def test_groups_equal_all_pairs(spark, seed):
     assert sorted((r.doc_id, r.n_features, r.component) for r in got.collect()) == brute_force(rows)
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up copies of one text with few edits each: some are similar to no centre, but to each other."""
+    monkeypatch.setattr(block_pairs, "BLOCK", 7)
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(200):
+        words = base.copy()
+        for _ in range(draw.choice([1, 2, 3])):
+            words[draw.randrange(60)] = draw.choice("xyz")
+        rows.append((i, " ".join(words)))
+    got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.n_features, r.component) for r in got.collect()) == brute_force(rows)
+
+
 def test_query_on_documents(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert sorted(tuple(r)[:3] for r in Q.similar_documents(spark, sf001).collect()) == brute_force(rows)
@@ -78,5 +94,5 @@ def test_parities_never_exceed_the_difference():
     for sizes in [(1, 1), (40, 50), (300, 70), (5000, 4000)]:
         pool = draw.integers(0, 1 << 63, 6000, dtype=np.uint64)
         a, b = (np.unique(draw.choice(pool, n)) for n in sizes)
-        x, y = (parities(s, np.zeros(len(s), int), np.array([len(s)]))[0] for s in (a, b))
+        x, y = (parities(s, np.zeros(len(s), int), partitions_for(np.array([len(s)])))[0] for s in (a, b))
         assert least_difference(x, y) <= len(np.setxor1d(a, b)) and least_difference(x, x) == 0

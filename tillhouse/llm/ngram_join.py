@@ -10,9 +10,9 @@ of partitions. They hardly ever make a signature, and nothing is lost, since all
 same order. Sets within reach of the next band sign for it too.
 
 Sets that share a signature are compared with the one of them that shares most. What then still lies in
-different components is compared pair by pair, except inside a signature's largest component.
-Most pairs are ruled out by the parities of their feature counts in a few partitions: two sets
-differ in at least as many features as parities.
+different components is compared in blocks of a signature's sets. Nearly all pairs are ruled out
+there by the parities of their feature counts in a few partitions: two sets differ in at least as
+many features as parities. Only pairs that pass are written, and their texts compared.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tillhouse.llm.block_pairs import least_difference, most_difference, parities, partitions_for, possible_links, sketch_bits
 from tillhouse.llm.components import components
 from tillhouse.llm.hashing import mix, sequence_hashes, slices, text_bytes, word_hashes
 from tillhouse.llm.storage import map_batches, stored
@@ -66,28 +67,6 @@ def set_keys(features: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, mix(sums ^ mix(sizes.astype(np.uint64))).view(np.int64)
 
 
-def parities(features: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """For each set, the parity of its features' number in each of 256 partitions or more, by size."""
-    bits = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int) + 2)
-    ends = np.cumsum(bits)
-    flags = np.bincount((ends - bits)[doc] + (features & (bits[doc] - 1).astype(np.uint64)).astype(np.int64), minlength=int(bits.sum())) & 1
-    packed = np.packbits(flags.astype(np.uint8), bitorder="little").tobytes()
-    return [packed[(e - b) // 8:e // 8] for e, b in zip(ends.tolist(), bits.tolist())]
-
-
-def least_difference(a: bytes, b: bytes) -> int:
-    """A lower bound of the number of features that two sets don't share, from their parities."""
-    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * min(len(a), len(b))
-    for longer in (8 * len(a), 8 * len(b)):
-        while longer > bits:  # fold the finer partitions into coarser ones
-            longer //= 2
-            if len(a) > len(b):
-                x = x >> longer ^ x & (1 << longer) - 1
-            else:
-                y = y >> longer ^ y & (1 << longer) - 1
-    return (x ^ y).bit_count()
-
-
 def signatures(features: np.ndarray, doc: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures and the place of the text that each belongs to."""
     if not len(doc):
@@ -149,8 +128,10 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             waiting.append(features)
             if sum(map(len, waiting)) > COUNTED_TOGETHER:
                 count()
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys), pa.array(sizes), pa.array(parities(features, doc, sizes), pa.binary()),
-                                              pa.nulls(len(part), pa.int64())], names=names)
+            fine = parities(features, doc, partitions_for(sizes))
+            sketch = parities(features, doc, sketch_bits(sizes))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys), pa.array(sizes), pa.array(fine, pa.binary()),
+                                              pa.array(sketch, pa.binary()), pa.nulls(len(part), pa.int64())], names=names)
         if waiting:
             count()
         if seen:
@@ -159,10 +140,10 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             often = counts >= COMMON * rows
             values = pa.array(values[often].view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.nulls(len(values), pa.int64()), values, pa.array(counts[often]), pa.nulls(len(values), pa.binary()),
-                                              pa.array(np.full(len(values), rows))], names=names)
+                                              pa.nulls(len(values), pa.binary()), pa.array(np.full(len(values), rows))], names=names)
 
-    names = ["id", "key", "n", "parities", "rows"]
-    first = stored(map_batches(texts, sets, "id long, key long, n long, parities binary, rows long"), "sets")
+    names = ["id", "key", "n", "parities", "sketch", "rows"]
+    first = stored(map_batches(texts, sets, "id long, key long, n long, parities binary, sketch binary, rows long"), "sets")
     rows = first.where("rows IS NULL").select("id", "key", "n")
     nodes = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     # features in a thousandth of all documents: a thousand times the mean size of a set at most
@@ -187,7 +168,9 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     group = Window.partitionBy("signature")
     signed = map_batches(texts, sign, "signature long, key long").repartition("signature")
     shared = signed.withColumn("size", F.count("*").over(group)).withColumn("several", F.min("key").over(group) != F.max("key").over(group))
-    shared = stored(shared.where("several").drop("several"), "signatures")
+    # signatures with the same members count as one from here on
+    alike = F.xxhash64("size", F.sum(F.col("key").cast("decimal(20,0)")).over(group))
+    shared = stored(shared.where("several").select(alike.alias("signature"), "key", "size"), "signatures")
     # the text that others were made from shares more with them than they do with each other
     weight = shared.groupBy("key").agg(F.sum("size").alias("weight"))
     shared = stored(shared.join(weight, "key").withColumn("centre", F.first("key").over(group.orderBy(F.desc("weight"), "key")))
@@ -212,8 +195,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for part in batches:
             a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
             sizes = part.column("a_n").to_numpy() + part.column("b_n").to_numpy()
-            most = sizes * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
-            kept = pa.array(np.fromiter(map(least_difference, a, b), np.int64, len(part)) <= most)
+            kept = pa.array(np.fromiter(map(least_difference, a, b), np.int64, len(part)) <= most_difference(sizes, SIMILARITY))
             yield pa.RecordBatch.from_arrays([part.column(c).filter(kept) for c in ("a_id", "b_id")], names=["a_id", "b_id"])
 
     def compare(batches) -> Iterator:
@@ -233,8 +215,11 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     tried = stored(shared.where("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), "tried")
     links = similar(tried)
-    rest = _across_components(shared, nodes, components(links)).join(tried, ["a", "b"], "left_anti")
-    links = links.union(similar(rest))
+    found = components(links)
+    own = nodes.join(found, nodes["id"] == found["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
+    members = stored(shared.select("signature", "key").join(own, "key"), "members")
+    rest = possible_links(members, first.where("rows IS NULL").select("key", "sketch"), SIMILARITY)
+    links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti")))
     found = components(links)
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
     groups = (nodes.join(found, nodes["id"] == found["node"], "left").drop("node").join(degrees, nodes["id"] == degrees["node"], "left")
@@ -249,16 +234,3 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dropped = linked_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_dropped"))
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
 
-
-def _across_components(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of keys with a common signature in different components, the smaller key first. Of
-    each signature the most frequent component's members meet the others only."""
-    own = nodes.join(found, nodes["id"] == found["node"], "left").select("key", F.coalesce("component", "id").alias("component"))
-    members = stored(shared.select("signature", "key").join(own, "key"), "members")
-    sizes = members.groupBy("signature", "component").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("signature").agg(F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-               .where("components > 1").drop("components"))
-    mixed = members.join(largest, "signature")
-    others = mixed.where("component != largest").select("signature", F.col("key").alias("other"), F.col("component").alias("its"))
-    pairs = mixed.join(others, "signature").where("component != its")
-    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
