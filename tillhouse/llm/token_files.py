@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillhouse.llm.storage import map_batches
+from tillhouse.llm.storage import map_batches, stored
 from tillhouse.llm.tokens import encoder
 
 LANES, SECTION = 1024, 256
@@ -108,32 +108,37 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     order of the documents: ``table`` holds the counts of the ids, ``blocks`` the ids.
 
     A null or empty text is its end id alone. Null ids come first; repeated rows are written
-    as often as they occur. The texts are encoded twice, once to count and once to write:
-    with known words that is cheaper than keeping the ids of the whole corpus in between.
+    as often as they occur. The ids are stored once in between: they are counted, sampled for
+    the order of the documents and then compressed, each time from that table.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     end = np.array([end_id], "<u4").tobytes()
 
-    def encoded(batches) -> Iterator[tuple[list, list[bytes]]]:
+    def encoded(batches) -> Iterator:
+        import pyarrow as pa
+
         encode = encoder(tokenizer).encode
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                yield part.column("id").to_pylist(), [t + end for t in encode(part.column("text").to_pylist())]
+                tokens = [t + end for t in encode(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.binary())], names=["id", "ids"])
 
     def count(batches) -> Iterator:
         import pyarrow as pa
 
         total = np.zeros(end_id + 1, np.int64)
-        for _, tokens in encoded(batches):
-            new = np.bincount(np.frombuffer(b"".join(tokens), "<u4"), minlength=len(total))
+        for batch in batches:
+            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
             new[:len(total)] += total
             total = new
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
 
-    map_batches(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/table")
+    tokens = stored(map_batches(texts, encoded, "id long, ids binary"), "token-ids")
+    counts = map_batches(tokens.select("ids"), count, "token long, n long")
+    counts.groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/table")
     table = spark.sparkContext.broadcast(read_table(spark, path))
 
     def blocks(batches) -> Iterator:
@@ -150,16 +155,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
         docs, tokens, size = [], [], 0
-        for new_docs, new_tokens in encoded(batches):
-            docs, tokens, size = docs + new_docs, tokens + new_tokens, size + sum(map(len, new_tokens)) // 4
-            if size >= BLOCK_TOKENS:
-                yield block(docs, tokens)
-                docs, tokens, size, number = [], [], 0, number + 1
+        for batch in batches:
+            for doc, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
+                docs.append(doc)
+                tokens.append(ids)
+                size += len(ids) // 4
+                if size >= BLOCK_TOKENS:
+                    yield block(docs, tokens)
+                    docs, tokens, size, number = [], [], 0, number + 1
         if docs:
             yield block(docs, tokens)
 
     parts = max(texts.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    map_batches(texts.repartitionByRange(parts, "id").sortWithinPartitions("id"), blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    map_batches(tokens.repartitionByRange(parts, "id").sortWithinPartitions("id"), blocks, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_table(spark: SparkSession, path: str) -> Table:
