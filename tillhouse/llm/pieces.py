@@ -10,6 +10,7 @@ a maximum where they add). With the best crossings known, each chunk is traced o
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 from tillhouse.llm.storage import map_batches, stored
 
 BLANK = "▁"
+WORD_START = re.compile(f"(?<=[^{BLANK}]){BLANK}")
+MARKS = ",.;:!?"
 CHUNK = 1 << 16  # characters
 KNOWN_WORDS = 500_000
 UNKNOWN = 10.0  # an unknown character scores so much less than the worst piece
@@ -37,6 +40,11 @@ class Pieces:
         self.bytes = {int(lib.id_to_piece(i)[1:-1], 16): i for i in range(n) if lib.is_byte(i)}
         self.longest = max(map(len, self.ids))
         self.unknown = min(self.scores.values()) - UNKNOWN
+        # every beginning of a piece: a search stops where none goes on
+        self.begun = {p[:n]: -np.inf for p in self.ids for n in range(2, len(p))} | self.scores
+        # marks that no piece joins to a letter before them are encoded apart from their word
+        joined = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.marks = tuple(m for m in MARKS if m not in joined)
         # if no piece holds a blank behind another character, words are encoded one by one
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
         self.known: dict[str, bytes] = {}
@@ -49,8 +57,12 @@ class Pieces:
             if (score := best[i]) == -np.inf:
                 continue
             for j in range(i + 1, min(len(text), i + self.longest) + 1):
-                value = self.scores.get(text[i:j], self.unknown if j == i + 1 else None)
-                if value is not None and score + value > best[j]:
+                value = self.begun.get(text[i:j])
+                if value is None:
+                    if j > i + 1:
+                        break
+                    value = self.unknown
+                if score + value > best[j]:
                     best[j], back[j] = score + value, i
         return best, back
 
@@ -78,18 +90,24 @@ class Pieces:
 
     def encode(self, text: str) -> bytes:
         """Ids of a part that stands for itself, as little-endian unsigned 32-bit integers."""
-        out = []
-        for word in self.words(text):
-            if (ids := self.known.get(word)) is None:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                ids = self.known[word] = np.array(self.trace(word, 0, len(word)), "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self.known.get(word) or self.word(word) for word in self.words(text)])
+
+    def word(self, word: str) -> bytes:
+        if word.endswith(self.marks) and word[-2:-1].isalpha():
+            return self.word(word[:-1]) + self.word(word[-1])
+        if (ids := self.known.get(word)) is None:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            ids = self.known[word] = np.array(self.trace(word, 0, len(word)), "<u4").tobytes()
+        return ids
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Scores by characters taken before (rows) and of the next chunk (columns); ``text`` holds
-        ``size`` characters of the chunk and as many of the next as a piece can reach."""
+        ``size`` characters of the chunk and as many of the next as a piece can reach. Whole words
+        in the middle add the same to every score and are left out."""
+        cuts = [m.start() for m in WORD_START.finditer(text, self.longest, size)] if self.by_word else []
+        if cuts:
+            text, size = text[:cuts[0]] + text[cuts[-1]:], size - (cuts[-1] - cuts[0])
         out = np.full((self.longest, self.longest), -np.inf)
         for taken in range(min(self.longest, size + 1)):
             best, _ = self.forward(text, taken)
@@ -160,7 +178,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         import pyarrow as pa
 
         for batch in batches:
-            ids = [np.array(pieces(model).trace(r["text"], r["first"], r["size"] + r["last"]), "<u4").tobytes() for r in batch.to_pylist()]
+            ids = [pieces(model).encode(r["text"][r["first"]:r["size"] + r["last"]]) for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("chunk"), pa.array(ids, pa.binary())], names=["id", "chunk", "ids"])
 
     long = F.length("text") > chunk
