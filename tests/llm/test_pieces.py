@@ -29,11 +29,25 @@ def test_words_get_the_best_score(library):
     draw, p = random.Random(2), Pieces(MODEL)
     for _ in range(300):
         text = made_up(draw, 3)
-        ids = np.frombuffer(p.encode("▁" + text.replace(" ", "▁")), "<u4").tolist()
+        ids = np.frombuffer(p.encode(["▁" + text.replace(" ", "▁")])[0], "<u4").tolist()
         score = lambda ids: sum(library.get_score(i) for i in ids)
         assert score(ids) == score(library.encode(text)) and len(ids) <= len(library.encode(text)) + 2
 
 
+def test_library_and_own_search_agree_on_words():
+    """The scan's matrices come from the own search, so both must find the same best scores."""
+    draw, p = random.Random(4), Pieces(MODEL)
+    assert all(s == int(s) for s in p.scores.values())  # sums of whole numbers are exact
+    words = ["▁" + "".join(draw.choices("etaoinshrdlu,.é😀中\t", k=draw.choice([1, 5, 12, 390]))) for _ in range(300)]
+    for word, ids in zip(words, p.encode(words)):
+        best, _ = p.forward(word, 0)
+        ids, n_bytes = np.frombuffer(ids, "<u4").tolist(), set(p.bytes.values())
+        unknown = sum(c not in p.ids for c in word if len(c.encode()) > 1 or c == "\t")
+        if not unknown:
+            assert not n_bytes.intersection(ids) and sum(p.library.get_score(i) for i in ids) == best[-1]
+        assert ids and p.library.unk_id() not in ids
+
+
 def test_chunks_equal_whole_texts_and_decode(spark):
     draw = random.Random(3)
     texts = [None, "", " ", "  two  blanks ", "tab\tand 😀 中文\n", "a" * 700, "".join(draw.choices("etaoinshr", k=900)), made_up(draw, 150)]

@@ -20,12 +20,28 @@ from tillhouse.llm.storage import map_batches, stored
 
 BLANK = "▁"
 WORD_START = re.compile(f"(?<=[^{BLANK}]){BLANK}")
-MARKS = ",.;:!?"
+WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+LONGEST_WORD = 400  # characters; the library adds scores as 32-bit floats, which is exact up to here
 CHUNK = 1 << 16  # characters
 KNOWN_WORDS = 500_000
 UNKNOWN = 10.0  # an unknown character scores so much less than the worst piece
 
 
+def best_score_search(path: str):
+    """The library with the pieces of ``path``, set to search for the best score in texts as they are."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(path, "rb") as f:
+        model.ParseFromString(f.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    rules = model.normalizer_spec
+    rules.name, rules.precompiled_charsmap = "identity", b""
+    rules.add_dummy_prefix = rules.remove_extra_whitespaces = rules.escape_whitespaces = False
+    return sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+
+
 class Pieces:
     """The pieces of a model file with their scores. Characters without a piece become bytes."""
 
@@ -42,12 +58,10 @@ class Pieces:
         self.unknown = min(self.scores.values()) - UNKNOWN
         # every beginning of a piece: a search stops where none goes on
         self.begun = {p[:n]: -np.inf for p in self.ids for n in range(2, len(p))} | self.scores
-        # marks that no piece joins to a letter before them are encoded apart from their word
-        joined = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
-        self.marks = tuple(m for m in MARKS if m not in joined)
         # if no piece holds a blank behind another character, words are encoded one by one
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
         self.known: dict[str, bytes] = {}
+        self.best = best_score_search(path)
 
     def forward(self, text: str, start: int) -> tuple[list[float], list[int]]:
         """Best score of reaching each place from ``start``, and where its last piece begins."""
@@ -75,31 +89,17 @@ class Pieces:
             end = back[end]
         return [i for ids in reversed(found) for i in ids]
 
-    def words(self, text: str) -> list[str]:
-        """Parts that no piece crosses: a cut before each blank that follows another character."""
-        if not self.by_word:
-            return [text]
-        out, run = [], ""
-        for part in text.split(BLANK):
-            run += part
-            if part:
-                out.append(run)
-                run = ""
-            run += BLANK
-        return out + [run[:-1]] if len(run) > 1 else out
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a part that stands for itself, as little-endian unsigned 32-bit integers."""
-        return b"".join([self.known.get(word) or self.word(word) for word in self.words(text)])
-
-    def word(self, word: str) -> bytes:
-        if word.endswith(self.marks) and word[-2:-1].isalpha():
-            return self.word(word[:-1]) + self.word(word[-1])
-        if (ids := self.known.get(word)) is None:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            ids = self.known[word] = np.array(self.trace(word, 0, len(word)), "<u4").tobytes()
-        return ids
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of parts that stand for themselves, as little-endian unsigned 32-bit integers."""
+        cut = [WORD.findall(t) if self.by_word else [t] if t else [] for t in texts]
+        new = set().union(*cut).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = set().union(*cut)
+        short = [w for w in new if len(w) <= LONGEST_WORD]
+        self.known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(short, self.best.encode(short, num_threads=1)))
+        self.known.update((w, np.array(self.trace(w, 0, len(w)), "<u4").tobytes()) for w in new.difference(short))
+        return [b"".join([self.known[w] for w in words]) for words in cut]
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Scores by characters taken before (rows) and of the next chunk (columns); ``text`` holds
@@ -145,8 +145,10 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
         p = pieces(model)
         for batch in batches:
-            ids = [p.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.binary())], names=["id", "chunk", "ids"])
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids = p.encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.binary())], names=["id", "chunk", "ids"])
 
     def matrices(batches) -> Iterator:
         import pyarrow as pa
@@ -178,7 +180,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         import pyarrow as pa
 
         for batch in batches:
-            ids = [pieces(model).encode(r["text"][r["first"]:r["size"] + r["last"]]) for r in batch.to_pylist()]
+            ids = pieces(model).encode([r["text"][r["first"]:r["size"] + r["last"]] for r in batch.to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("chunk"), pa.array(ids, pa.binary())], names=["id", "chunk", "ids"])
 
     long = F.length("text") > chunk
