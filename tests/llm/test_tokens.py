@@ -23,6 +23,7 @@ def test_encoding_by_word_equals_the_library(name):
     draw = random.Random(5)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", " \n", "\xa0", " ", "'s", "12", "!", ",", ".", " b.", " é,", " ª.", "<|endoftext|>", "\x1c", "́", "\x00"]
     texts = [t or "" for t in TEXTS] + ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(2000)]
+    texts += [f"a b{c}{mark} d" for c in "\u09df\u095e\ufb2a\u0130" for mark in ",."]  # letters that normalise to a letter and a mark
     whole = [np.array(x.ids, "<u4").tobytes() for x in e.library.encode_batch(texts, add_special_tokens=False)]
     assert e.encode(texts) == whole
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 
 # A text may be cut before a blank without changing its tokens, unless the blank lies inside
 # a longer run of white space. Texts with such runs, or with what may be a special token, go
@@ -14,6 +15,13 @@ MARKS = (",", ".")
 KNOWN_WORDS = 1_500_000  # in each Python process: about 300 MB
 
 
+@functools.cache
+def stays_letter(char: str) -> bool:
+    """Whether ``char`` still ends in a letter once a vocabulary has normalised it. Some letters
+    become a letter and a combining mark, which shares a token with punctuation behind it."""
+    return unicodedata.normalize("NFC", char).lower()[-1:].isalpha()
+
+
 class Encoder:
     """Encodes by word and remembers the words: natural text repeats them, and the library is
     slow by comparison. Ids come as little-endian unsigned 32-bit integers."""
@@ -43,7 +51,7 @@ class Encoder:
                 self.known.clear()
                 new = {w for words in cut if words for w in words[1:]}
             # a comma or full stop behind a letter is a token of its own
-            marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+            marked = [w for w in new if w[-1:] in MARKS and stays_letter(w[-2:-1])]
             words = list(new.difference(marked).union({w[:-1] for w in marked}.difference(self.known)))
             self.known.update(zip(words, self._whole([" " + w for w in words])))
             for w in marked:
