@@ -77,14 +77,14 @@ def possible_links(members: DataFrame, sketches: DataFrame, similarity: float) -
     def compare(batches) -> Iterator:
         import pyarrow as pa
 
-        for cells in _whole_cells(batches):
+        for cells in whole_cells(batches):
             for a, b in _pairs_in(cells, similarity):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return map_batches(rows, compare, "a long, b long").distinct()
 
 
-def _whole_cells(batches) -> Iterator:
+def whole_cells(batches) -> Iterator:
     """The rows again, with no cell divided between two batches."""
     import pyarrow as pa
 

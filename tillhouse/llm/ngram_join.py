@@ -12,7 +12,8 @@ same order. Sets within reach of the next band sign for it too.
 Sets that share a signature are compared with the one of them that shares most. What then still lies in
 different components is compared in blocks of a signature's sets. Nearly all pairs are ruled out
 there by the parities of their feature counts in a few partitions: two sets differ in at least as
-many features as parities. Only pairs that pass are written, and their texts compared.
+many features as parities. Only pairs that pass are written, and their texts compared. Once the
+components are known, the links of each set are counted within its own.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tillhouse.llm.block_pairs import least_difference, most_difference, parities, partitions_for, possible_links, sketch_bits
 from tillhouse.llm.components import components
 from tillhouse.llm.hashing import mix, sequence_hashes, slices, text_bytes, word_hashes
+from tillhouse.llm.link_counts import link_counts
 from tillhouse.llm.storage import map_batches, stored
 
 WORDS = 5
@@ -99,9 +101,10 @@ def signatures(features: np.ndarray, doc: np.ndarray, common: np.ndarray) -> tup
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_features`` (size of its set), ``links`` (other sets found similar to its own)
-    and ``component`` (smallest id that links lead to, itself included) for every row.
+def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_links: bool = True) -> DataFrame:
+    """``id_col``, ``n_features`` (size of its set), ``links`` (all other sets similar to its own) and
+    ``component`` (smallest id that links lead to, itself included) for every row. ``links`` is
+    left out unless ``count_links``.
 
     A text without words, null included, has an empty set and is its own component. Rows with
     equal sets are one node of the graph, so copies cost nothing beyond the first pass. Rows
@@ -176,8 +179,8 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = stored(shared.join(weight, "key").withColumn("centre", F.first("key").over(group.orderBy(F.desc("weight"), "key")))
                     .select("signature", "key", "centre").distinct(), "signatures")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs of keys whose sets are similar, as pairs of their nodes' ids."""
+    def similar(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the pairs of keys whose sets are similar, as pairs of their nodes' ids, and the texts read for it."""
         a, b = (nodes.select(F.col("key").alias(k), F.col("id").alias(f"{k}_id"), F.col("n").alias(f"{k}_n")) for k in "ab")
         near = pairs.join(a, "a").join(b, "b").where("4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)").select("a_id", "b_id")
         of = first.where("rows IS NULL").select("id", "n", "parities").dropDuplicates(["id"])
@@ -186,7 +189,7 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         wanted = near.select(F.col("a_id").alias("id")).union(near.select("b_id")).distinct()
         own = stored(texts.dropna(subset=["id"]).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
         both = near.join(own.toDF("a_id", "a_text"), "a_id").join(own.toDF("b_id", "b_text"), "b_id")
-        return stored(map_batches(both, compare, "a long, b long"), "similar")
+        return stored(map_batches(both, compare, "a long, b long"), "similar"), own
 
     def can_link(batches) -> Iterator:
         """Jaccard similarity bounds the features that two sets may not share."""
@@ -214,23 +217,26 @@ def linked_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([part.column(c).filter(linked) for c in ("a_id", "b_id")], names=["a", "b"])
 
     tried = stored(shared.where("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), "tried")
-    links = similar(tried)
+    links, read = similar(tried)
     found = components(links)
     own = nodes.join(found, nodes["id"] == found["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
     members = stored(shared.select("signature", "key").join(own, "key"), "members")
     rest = possible_links(members, first.where("rows IS NULL").select("key", "sketch"), SIMILARITY)
-    links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti")))
-    found = components(links)
-    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
-    groups = (nodes.join(found, nodes["id"] == found["node"], "left").drop("node").join(degrees, nodes["id"] == degrees["node"], "left")
-              .select("key", F.coalesce("component", nodes["id"]).alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
-    return (rows.join(groups, (rows["key"] == groups["key"]) & (rows["n"] > 0), "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_features"), F.coalesce("links", F.lit(0)).alias("links"),
-                    F.coalesce("component", "id").alias("component")))
+    more, read_later = similar(rest.join(tried, ["a", "b"], "left_anti"))
+    found = components(links.union(more))
+    groups = nodes.join(found, nodes["id"] == found["node"], "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    columns = [F.col("id").alias(id_col), F.col("n").alias("n_features"), F.coalesce("component", "id").alias("component")]
+    if count_links:
+        linked = nodes.join(found, nodes["id"] == found["node"]).select("id", "n", "component")
+        degrees = link_counts(linked, read.union(read_later.join(read.select("id"), "id", "left_anti")), feature_sets)
+        groups = groups.join(degrees, "id", "left")
+        columns.insert(2, F.coalesce("links", F.lit(0)).alias("links"))
+    groups = groups.drop("id", "n")
+    return rows.join(groups, (rows["key"] == groups["key"]) & (rows["n"] > 0), "left").select(*columns)
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with the smallest id of their component; rows with a null id stay."""
-    dropped = linked_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_dropped"))
+    dropped = linked_groups(docs, id_col, text_col, count_links=False).where(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_dropped"))
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
 
