@@ -1,8 +1,8 @@
-"""Removal of repeated passages of words by recompression.
+"""Removal of repeated passages of words, found by hashes at places that their content chooses.
 
-Rounds of recompression name pairs of neighbouring symbols. Whether two symbols pair depends
-on their own names alone, so equal passages get the same names inside, wherever they stand.
-A shared high-level name reveals a possible repeat; its surroundings verify it (``repeats``)."""
+Neighbouring words are named in pairs, twice, as recompression does. Whether two pair depends on
+their own names alone, so equal passages get the same names inside, wherever they stand. The
+names only choose the places; repeats are found there by the words around them (``repeats``)."""
 
 from __future__ import annotations
 
