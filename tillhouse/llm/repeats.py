@@ -2,15 +2,15 @@
 
 A window of ``size`` symbols is repeated when the same symbols start earlier as well. Looking
 at every suffix would multiply the corpus, so each window names one anchor inside it, by its
-content alone: equal windows name the same place. The suffixes at the anchors are then ordered
-digit by digit, and whatever is alone after a digit is dropped:
+content alone: equal windows name the same place. The suffixes at the anchors are then grouped by
+hashes, step by step, and whatever is alone after a step is dropped:
 
 1. the anchor's gram;
 2. all that the anchor's windows can reach on both sides. If these symbols occur earlier, each
    of these windows is repeated;
 3. for the rest, at the edges of repeats, the single windows.
 
-Spark orders the digits by a shuffle each. Sequences never lie in one task together.
+Spark groups them by a shuffle each. Sequences never lie in one task together.
 """
 
 from __future__ import annotations

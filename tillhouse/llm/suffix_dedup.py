@@ -1,7 +1,8 @@
-"""Removal of passages that an earlier document holds, by a depth-limited radix sort of suffixes.
+"""Removal of passages that an earlier document holds, found by hashes of sampled suffixes.
 
-Suffixes are ordered by the first ``WINDOW`` bytes only, most significant digit first; groups
-of equal suffixes at that depth are exactly the repeated windows (see ``repeats``)."""
+Suffixes are not sorted. Those at places that their content chooses are grouped by the hash of
+their first ``GRAM`` bytes, then by what surrounds them, up to whole windows of ``WINDOW`` bytes
+(see ``repeats``)."""
 
 from __future__ import annotations
 
