@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillhouse.llm.storage import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 IDS = 2 * 10**19  # more than the 2**64 values of an id
 LOWEST_ID = -(2**63)
@@ -63,6 +65,14 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """The rows of ``docs`` that stay, with all their columns. Where several rows share the id and
+    the text that stay, one with the most characters does."""
+    copies = (exact_groups(docs, id_col, text_col).where("group_size > 1").groupBy(F.col(id_col).alias("_copy"))
+              .agg(F.min("kept").alias("_stays"), F.count("*").alias("_rows")).where("NOT _stays OR _rows > 1"))
+    copies = stored(copies, "copies")
+    same = docs[id_col].eqNullSafe(copies["_copy"])
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    repeated = docs.join(copies.where("_stays"), same, "left_semi")
+    one = (repeated.groupBy(F.col(id_col).alias("_id"), F.translate(text, WHITE_SPACE, "").alias("_bare"))
+           .agg(F.max_by(F.struct(*docs.columns), F.length(text)).alias("_row")).select("_row.*"))
+    return docs.join(copies, same, "left_anti").union(one)
