@@ -61,3 +61,9 @@ def test_chunks_equal_whole_texts_and_decode(spark):
         assert [decode(by_doc[i], MODEL) for i in range(len(texts))] == [t or "" for t in texts]
     assert all(score(got[100][i]) == score(got[1 << 16][i]) for i in range(len(texts)))
     assert encode(docs.limit(0), MODEL).count() == 0
+
+
+def test_repeated_rows_are_alike_at_every_length(spark):
+    docs = spark.createDataFrame([(1, "short"), (1, "short"), (2, "long " * 50), (2, "long " * 50), (3, "once " * 50)], "doc_id long, text string")
+    got = [(r.doc_id, r.chunk) for r in encode(docs, MODEL, chunk=100).collect()]
+    assert sorted(got) == [(1, 0), (1, 0), *[(2, c) for c in (0, 0, 1, 1, 2, 2)], *[(3, c) for c in range(3)]]

@@ -131,7 +131,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     """``id_col``, ``chunk`` (from 0) and ``ids`` (little-endian unsigned 32-bit integers) of every
     chunk of every text; the ids of a text are those of its chunks in order.
 
-    Null and empty texts have one chunk without ids. An id names one text. Texts are taken as
+    Null and empty texts have one chunk without ids. An id names one text; rows that repeat it
+    each get all of its chunks. Texts are taken as
     they are, blanks as ``▁`` and one more in front, like models without normalisation.
     """
     raw = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -192,7 +193,10 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     scores = map_batches(parts, matrices, "id long, chunk int, matrix binary")
     scores = scores.groupBy("id").agg(F.collect_list(F.struct("chunk", "matrix")).alias("matrices"))
     taken = stored(map_batches(scores, crossings, "id long, chunk int, first int, last int"), "crossings")
-    found = map_batches(rows.where(~long | F.col("id").isNull()), whole, result).union(map_batches(parts.join(taken, ["id", "chunk"]), traced, result))
+    copies = rows.where(long & F.col("id").isNotNull()).groupBy("id").agg(F.count("*").cast("int").alias("copies"))
+    once = map_batches(parts.join(taken, ["id", "chunk"]), traced, result)
+    each = once.join(copies, "id").select("id", "chunk", "ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    found = map_batches(rows.where(~long | F.col("id").isNull()), whole, result).union(each)
     return found.withColumnRenamed("id", id_col)
 
 
