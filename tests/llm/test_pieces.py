@@ -1,5 +1,6 @@
 """Best-scoring pieces against the library's own search over the same vocabulary."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as pb
 
-from tillhouse.llm.pieces import Pieces, decode, encode
+from tillhouse.llm import queries as Q
+from tillhouse.llm.pieces import Pieces, decode, decode_all, encode
 from tillhouse.llm.tokens import tokenizer_path
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
@@ -67,3 +69,13 @@ def test_repeated_rows_are_alike_at_every_length(spark):
     docs = spark.createDataFrame([(1, "short"), (1, "short"), (2, "long " * 50), (2, "long " * 50), (3, "once " * 50)], "doc_id long, text string")
     got = [(r.doc_id, r.chunk) for r in encode(docs, MODEL, chunk=100).collect()]
     assert sorted(got) == [(1, 0), (1, 0), *[(2, c) for c in (0, 0, 1, 1, 2, 2)], *[(3, c) for c in range(3)]]
+
+
+def test_tables_decode_to_their_texts(spark, sf001):
+    rows = [(1, "short"), (1, "short"), (2, "é😀 long " * 150), (2, "é😀 long " * 150), (3, None), (None, "no id"), (None, "another")]
+    encodings = encode(spark.createDataFrame(rows, "doc_id long, text string"), MODEL, chunk=100)
+    got = [(r.doc_id, r.text) for r in decode_all(encodings, MODEL).where("chunk = 0").collect()]
+    assert sorted(got, key=str) == sorted(((i, t or "") for i, t in rows), key=str)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").collect()
+    want = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in docs}
+    assert {r.doc_id: r.text_sha256 for r in Q.piece_encodings(spark, sf001).where("chunk = 0").collect()} == want

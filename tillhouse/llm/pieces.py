@@ -200,10 +200,34 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     return found.withColumnRenamed("id", id_col)
 
 
-def decode(ids: bytes, model: str) -> str:
-    """The text of a whole encoding."""
-    p, out = pieces(model), bytearray()
-    byte_of = {i: b for b, i in p.bytes.items()}
-    for i in np.frombuffer(ids, "<u4").tolist():
-        out += bytes([byte_of[i]]) if i in byte_of else p.library.id_to_piece(i).encode()
-    return out.decode(errors="replace").replace(BLANK, " ")[1:]
+@functools.cache
+def spellings(model: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    p = pieces(model)
+    byte_of = {i: bytes([b]) for b, i in p.bytes.items()}
+    return [byte_of.get(i) or p.library.id_to_piece(i).encode() for i in range(p.library.get_piece_size())]
+
+
+def decode(ids: bytes, model: str, first: bool = True) -> str:
+    """The text of a whole encoding, or of one chunk, which is the ``first`` of its text or not."""
+    text = b"".join(map(spellings(model).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    return text.decode(errors="replace").replace(BLANK, " ")[1 if first else 0:]
+
+
+def decode_all(encodings: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``encode`` with ``text``: the whole text beside its chunk 0, null beside the others."""
+    def texts(batches) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            found = [decode(i, model, c == 0) for i, c in zip(batch.column("ids").to_pylist(), batch.column("chunk").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=["id", "chunk", "ids", "text"])
+
+    result = "id long, chunk int, ids binary, text string"
+    rows = encodings.select(F.col(id_col).alias("id"), "chunk", "ids")
+    divided = stored(rows.where("chunk > 0").select("id").distinct(), "divided")  # of known size: the other rows need no shuffle
+    long = rows.join(divided, "id", "left_semi")
+    whole = (map_batches(long.dropDuplicates(["id", "chunk"]), texts, result).groupBy("id")
+             .agg(F.array_sort(F.collect_list(F.struct("chunk", "text"))).alias("parts")).select("id", F.array_join("parts.text", "").alias("text")))
+    long = long.join(whole, "id").select("id", "chunk", "ids", F.when(F.col("chunk") == 0, F.col("text")).alias("text"))
+    return map_batches(rows.join(divided, "id", "left_anti"), texts, result).union(long).withColumnRenamed("id", id_col)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm import (exact_dedup, nearest, ngram_join, packing, pieces, substring_dedup, suffix_dedup, token_counts, token_files,
                            toxicity)
-from tillhouse.llm.storage import shared_folder
+from tillhouse.llm.storage import shared_folder, stored
 from tillhouse.llm.tokens import tokenizer_path
 
 
@@ -109,6 +109,9 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and checksums of the pieces of every chunk of every document."""
-    found = pieces.encode(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
-    return found.select("doc_id", "chunk", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    """Number and checksums of the pieces of every chunk of every document, and beside its first
+    chunk the digest of the document as decoded from them."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    found = pieces.decode_all(stored(pieces.encode(table(spark, folder, "documents"), model), "pieces"), model)
+    return found.select("doc_id", "chunk", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+                        F.sha2("text", 256).alias("text_sha256"))
