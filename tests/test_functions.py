@@ -8,9 +8,10 @@ from tillhouse.functions.text import title_case, trim_all
 
 def test_title_case_follows_punctuation_and_digits(spark):
     df = spark.createDataFrame([("o'doyle",), ("4y",), ("  new york ",), ("t-shirt",), ("ÉMILE",), ("西北 abc",),
-                                ("emile.0@correio.test",), (None,)], "s string")
+                                ("emile.0@correio.test",), ("cafe\u0301s e\u0301mile",), (None,)], "s string")
     out = [r[0] for r in df.select(title_case(trim_all(F.col("s")))).collect()]
-    assert out == ["O'Doyle", "4y", "New York", "T-Shirt", "Émile", "西北 Abc", "Emile.0@Correio.Test", None]
+    assert out == ["O'Doyle", "4y", "New York", "T-Shirt", "Émile", "西北 Abc", "Emile.0@Correio.Test",
+                   "Cafe\u0301s E\u0301mile", None]
 
 
 def test_trim_all_strips_unicode_white_space(spark):

@@ -17,14 +17,16 @@ MONEY = "p decimal(38,9), r decimal(38,9), d decimal(38,9), q bigint, c decimal(
 
 
 @pytest.mark.parametrize("p, r, d, q, c", [("19.99", "1.086957", "0.25", 3, "6.50"), ("1.005", "1", "0", 1000, "0.333"),
-                                           ("12.345", "0.913377", "0.33335", 7, "1.1"), ("3.5", "1.5", "0.1", 1_000_000, "2")])
+                                           ("12.345", "0.913377", "0.33335", 7, "1.1"), ("3.5", "1.5", "0.1", 1_000_000, "2"),
+                                           ("1.0000005", "1", "0.1234567", 1_000_000, "0.000000001"),
+                                           ("0.333333333", "0.913377", "0.123456789", 9_999_999, "0.333333333")])
 def test_products_are_exact(spark, p, r, d, q, c):
     row = spark.createDataFrame([(D(p), D(r), D(d), q, D(c))], MONEY)
     total = expected_line_total(F.col("p"), F.col("d"), F.col("q"), F.lit("INV-1"))
     got = row.select(total.alias("t"), *[v.alias(k) for k, v in fact_measures(*map(F.col, "prdqc"), total).items()]).first()
     p, r, d, c = map(D, (p, r, d, c))
     cents = lambda x: x.quantize(D("0.01"), "ROUND_HALF_UP")
-    assert got.t == p * (1 - d) * q and got.trn_reg_unit_prc == round(p * r, 9)
+    assert got.t == (p * (1 - d) * q).quantize(D("1e-9"), "ROUND_HALF_UP") and got.trn_reg_unit_prc == round(p * r, 9)
     assert got.trn_ext_sale_dol == cents(p * r * (1 - d) * q) and got.trn_ext_dscnt_dol == cents(p * r * d * q)
     assert got.trn_ext_grs_prft_dol == cents(p * r * (1 - d) * q - c * q)
     assert abs(got.trn_line_ttl - p * (1 - d) * q * r) <= D("1e-9")

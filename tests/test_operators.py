@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import marts as M
 from tillhouse.operators import quality as Q
 from tillhouse.operators.enrich import currency_rates, daily_weather, store_locations, translate_locations
-from tillhouse.operators.fact import fact_measures, fact_upsert
+from tillhouse.operators.fact import fact_measures, fact_upsert, with_arrival
 from tillhouse.operators.marts import peer_average
 
 
@@ -28,8 +28,11 @@ def test_fact_upsert_latest_date_wins_and_incoming_wins_ties(spark):
         rows.append((case, t(hour), ("2", "f2"), "f2", 2))
     df = spark.createDataFrame(rows, "trn_id string, trn_date timestamp, _order struct<a:string,f:string>, "
                                      "src_file string, v int")
-    got = {r["trn_id"]: (r["src_file"], r["created_src_file"]) for r in fact_upsert(df).collect()}
-    assert got == {"a": ("f1", "f1"), "b": ("f2", "f1"), "c": ("f2", "f1")}
+    expected = {"a": ("f1", "f1", 2), "b": ("f2", "f1", 2), "c": ("f2", "f1", 2)}
+    lines = with_arrival(df, ["v"])
+    merged = [fact_upsert(lines), fact_upsert(fact_upsert(lines.filter("v = 1")).unionByName(lines.filter("v = 2")))]
+    for result in merged:
+        assert {r["trn_id"]: (r["src_file"], r["created_src_file"], r["l_v"]) for r in result.collect()} == expected
 
 
 def test_currency_rates_exact_and_null_for_zero(spark):

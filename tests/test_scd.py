@@ -91,11 +91,15 @@ def test_fold_equals_sequential_application_on_random_batches(spark):
 
 
 def test_scd1_keeps_last_applied_row_including_nulls(spark):
-    df = spark.createDataFrame([("e1", "A", 1), ("e1", None, 2), ("e2", "B", 1)], "k string, v string, _order int")
-    assert sorted(tuple(r) for r in scd1_fold(df, ["k"], ["v"]).collect()) == [("e1", None), ("e2", "B")]
-    stored = spark.createDataFrame([("e3", "Z")], "k string, v string")
+    df = spark.createDataFrame([("e1", "A", 1, "f1"), ("e1", None, 2, "f2"), ("e2", "B", 1, "f1")],
+                               "k string, v string, _order int, src_file string")
+    assert sorted(tuple(r) for r in scd1_fold(df, ["k"], ["v"]).collect()) == [
+        ("e1", None, "f1", "f2"), ("e2", "B", "f1", "f1")]
+    stored = spark.createDataFrame([("e2", "Y", "f0", "f0"), ("e3", "Z", "f0", "f0")],
+                                   "k string, v string, created_file string, updated_file string")
     merged = scd1_fold(df, ["k"], ["v"], initial=stored)
-    assert sorted(tuple(r) for r in merged.collect()) == [("e1", None), ("e2", "B"), ("e3", "Z")]
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        ("e1", None, "f1", "f2"), ("e2", "B", "f0", "f1"), ("e3", "Z", "f0", "f0")]
 
 
 def test_point_in_time_lookup_after_late_batch(spark):
@@ -108,3 +112,31 @@ def test_point_in_time_lookup_after_late_batch(spark):
                                   "key string, at timestamp")
     got = point_in_time_join(sales, dim, [("key", "k")], F.col("at"), ["v"], "c_").orderBy("at").collect()
     assert [r["c_v"] for r in got] == ["B", "C"]
+
+
+def _history(spark):
+    d = lambda m: dt.datetime(2024, m, 1)  # midnight on the 1st of month m
+    rows = [(0, "K", d(1), "A", True), (1, "K", d(3), "C", False), (2, "K", d(4), "C", False), (3, "K", d(2), "B", False),
+            (4, "K", d(2), "X", False)]
+    return explode_versions(scd2_fold(_events(spark, rows), ["k"], ["v"], ["v"]), ["k"], ["v"])
+
+
+def test_versions_name_the_files_that_created_and_last_changed_them(spark):
+    got = [(r["v"], r["created_file"], r["updated_file"]) for r in _history(spark).orderBy("effective_start_date").collect()]
+    # File 3 came late and shortened A; file 4 replaced the version that file 3 had created.
+    assert got == [("A", "f0000", "f0003"), ("X", "f0003", "f0004"), ("C", "f0001", "f0001")]
+
+
+def test_as_of_join_equals_the_interval_test_and_ignores_stray_dates(spark):
+    from tillhouse.operators.joins import as_of_join, asked_days, point_in_time_join, versions_of_days
+
+    dim = _history(spark)
+    times = [dt.datetime(1899, 12, 31), dt.datetime(2024, 1, 31, 23, 59, 59, 900000), dt.datetime(2024, 2, 1),
+             dt.datetime(2024, 2, 29, 12), dt.datetime(2024, 3, 1), dt.datetime(9999, 12, 31), None]
+    sales = spark.createDataFrame([(k, t) for t in times for k in ("K", "other", None)], "key string, at timestamp")
+    got = as_of_join(sales, dim, ("key", "k"), "at", ["v"], "c_")
+    ref = point_in_time_join(sales, dim, [("key", "k")], F.col("at"), ["v"], "c_")
+    assert got.count() == ref.count() == len(times) * 3
+    assert got.select(*ref.columns).exceptAll(ref).count() == 0
+    days = asked_days(sales, "key", "at")
+    assert versions_of_days(dim, "k", ["v"], days, "").count() <= days.count() + dim.count()

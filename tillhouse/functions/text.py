@@ -3,7 +3,8 @@
 Spark's ``trim`` strips only spaces and its ``initcap`` starts words only after spaces, so
 both are rebuilt here from ``regexp_replace`` to follow the cleansing rules: all Unicode
 white space is trimmed, and a letter is upper-cased when it is first or follows anything
-that is neither a letter nor a digit (``o'doyle`` gives ``O'Doyle``, ``4y`` stays ``4y``).
+that is neither a letter, a digit nor an accent written as a mark of its own (``o'doyle`` gives
+``O'Doyle``, ``4y`` stays ``4y``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 # ideographic space.
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
                "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-_NON_ALNUM = r"([^\p{L}\p{N}])"
+_NON_ALNUM = r"([^\p{L}\p{M}\p{N}])"
 
 
 def trim_all(c: Column) -> Column:
@@ -41,12 +42,3 @@ def title_case(c: Column) -> Column:
 def blank(c: Column) -> Column:
     """True when a value is NULL or the empty string."""
     return c.isNull() | (c == F.lit(""))
-
-
-def empty_to_null(c: Column) -> Column:
-    return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
-
-
-def full_match(c: Column, pattern: str) -> Column:
-    """Whole-value regex match; NULL for NULL input."""
-    return c.rlike(pattern)

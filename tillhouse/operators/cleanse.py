@@ -73,7 +73,3 @@ def store_size(staff: Column) -> Column:
     return (F.when(staff < 10, F.lit("Small"))
             .when(staff < 20, F.lit("Medium"))
             .otherwise(F.lit("Large")))
-
-
-def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    return df.withColumns(exprs)

@@ -29,17 +29,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in payload])
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[str], ts: str = "batch_load_ts") -> DataFrame:
-    """One row per key; the latest ``ts`` wins, ties go to the greatest remaining values."""
-    return latest_per_key(df, keys, [ts])
-
-
 def dedup_keyless(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows equal in all business ``columns`` count once (batch columns ignored)."""
     return df.select(*columns).distinct()
-
-
-def dedup_transactions(df: DataFrame, keys: Sequence[str] = ("trn_invc_id", "trn_line"),
-                       date: str = "trn_date", ts: str = "batch_load_ts") -> DataFrame:
-    """One row per invoice line: latest ``date`` (NULL lowest), then latest batch."""
-    return latest_per_key(df, keys, [date, ts])

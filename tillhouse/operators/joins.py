@@ -22,37 +22,57 @@ def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     return dim.select(*[F.col(c).alias(prefix + c) for c in columns])
 
 
-def day_buckets(start: Column, end: Column, lo: Column, hi: Column) -> Column:
-    """The days of ``[start, end]`` that fall inside ``[lo, hi]`` (possibly none)."""
-    first = F.greatest(F.to_date(start), lo)
-    last = F.least(F.to_date(end), hi)
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
-
-
 def point_in_time_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], at: Column,
-                       columns: Sequence[str], prefix: str, how: str = "left",
-                       day_range: tuple[Column, Column] | None = None) -> DataFrame:
+                       columns: Sequence[str], prefix: str, how: str = "left") -> DataFrame:
     """Attach the dimension version whose key equals and whose closed validity interval
     contains ``at`` cut to whole seconds. Dimension columns are renamed ``prefix + name``.
-
-    A key with a long history (a currency's daily rates) would make the range residual
-    test every version of the key for every line. With ``day_range`` = (first, last sale
-    day), each version is listed once per day it covers inside that range and the sale
-    day joins as a second equality, so a line meets only the versions of its own day.
-    """
+    The interval is tested against every version of the key, which suits keys with few versions;
+    :func:`as_of_join` suits long histories."""
     wanted = list(dict.fromkeys([*[r for _, r in on], START, END, *columns]))
     d = prefixed(dim, prefix, wanted)
     probe = whole_seconds(at)
-    cond = None
-    if day_range is not None:
-        d = d.withColumn(prefix + "_day", F.explode(day_buckets(d[prefix + START], d[prefix + END], *day_range)))
-        cond = F.to_date(probe) == d[prefix + "_day"]
+    cond = (d[prefix + START] <= probe) & (probe <= d[prefix + END])
     for left, right in on:
-        eq = df[left] == d[prefix + right]
-        cond = eq if cond is None else cond & eq
-    cond = cond & (d[prefix + START] <= probe) & (probe <= d[prefix + END])
-    out = df.join(d, cond, how)
-    return out.drop(prefix + "_day") if day_range is not None else out
+        cond = cond & (df[left] == d[prefix + right])
+    return df.join(d, cond, how)
+
+
+def asked_days(lines: DataFrame, key: str, at: str) -> DataFrame:
+    """The distinct (``key``, day of ``at``) pairs of ``lines``, reduced before the shuffle."""
+    return lines.select(F.col(key).alias("_key"), F.to_date(whole_seconds(F.col(at))).alias("_day")).distinct().dropna()
+
+
+def versions_of_days(dim: DataFrame, key: str, columns: Sequence[str], days: DataFrame, prefix: str) -> DataFrame:
+    """For each (``_key``, ``_day``) of ``days``, the versions valid at some moment of that day.
+
+    Versions and midnights are put in one time order per key; the last version at or before a
+    midnight is valid then, and versions that start later on a day count for it too. The result
+    has one row per asked day plus one per version start, however long the versions last."""
+    wanted = list(dict.fromkeys([key, START, END, *columns]))
+    starts = dim.select(F.col(key).alias("_key"), F.col(START).alias("_at"),
+                        F.struct(*[F.col(c).alias(prefix + c) for c in wanted]).alias("_v"))
+    midnights = days.select("_key", F.col("_day").cast("timestamp").alias("_at"), "_day")
+    by_time = (Window.partitionBy("_key").orderBy("_at", F.col("_day").isNotNull())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    at_midnight = (starts.unionByName(midnights, allowMissingColumns=True)
+                   .withColumn("_v", F.last("_v", ignorenulls=True).over(by_time)).filter("_day IS NOT NULL"))
+    during = starts.withColumn("_day", F.to_date("_at")).filter(F.col("_at") > F.col("_day").cast("timestamp"))
+    found = at_midnight.select("_key", "_day", "_v").unionByName(during.select("_key", "_day", "_v"))
+    return found.filter("_v IS NOT NULL").select("_key", "_day", "_v.*")
+
+
+def as_of_join(df: DataFrame, dim: DataFrame, on: tuple[str, str], at: str, columns: Sequence[str], prefix: str,
+               days: DataFrame | None = None) -> DataFrame:
+    """J1 for keys with long histories, such as a currency's daily rates: a line meets only the
+    versions of its own day instead of all versions of its key. ``days`` are the :func:`asked_days`
+    of the lines (taken from ``df`` unless given). Versions of a key must not overlap."""
+    left, right = on
+    days = asked_days(df, left, at) if days is None else days
+    v = versions_of_days(dim, right, columns, days, prefix)
+    probe = whole_seconds(F.col(at))
+    cond = ((df[left] == v["_key"]) & (F.to_date(probe) == v["_day"])
+            & (v[prefix + START] <= probe) & (probe <= v[prefix + END]))
+    return df.join(v, cond, "left").drop("_key", "_day")
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], columns: Sequence[str],
@@ -67,37 +87,31 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], co
     return df.join(d, cond, how)
 
 
-def discount_match(lines: DataFrame, discounts: DataFrame, line_id: Sequence[str], value: str, at: str,
-                   category: str, sub_category: str, columns: Sequence[str], prefix: str = "d_",
-                   day_range: tuple[Column, Column] | None = None) -> DataFrame:
+def discount_match(lines: DataFrame, discounts: DataFrame, value: str, at: str, category: str, sub_category: str,
+                   columns: Sequence[str], prefix: str = "d_", days: DataFrame | None = None) -> DataFrame:
     """Attach to each line the one promotion granting its discount (NULLs if none).
 
     A promotion version matches when it is valid at the sale time, its value equals the
     line's discount numerically, the sale day lies within its start and end dates, and its
     (category, sub-category) equals the product's or its category is 'Unknown' (wildcard).
-    The hash keys are the value and, with ``day_range``, the sale day (each promotion is
-    listed once per day it runs inside the range); the rest is a residual. Among matches a
-    specific promotion beats a wildcard, then the latest start, then the greatest key
-    values — a top-1 window on the line, so no join back is needed.
-    """
-    wanted = list(dict.fromkeys(["dscnt_value", "dscnt_start_date", "dscnt_end_date", "dscnt_ctgry",
-                                 "dscnt_sub_ctgry", START, END, *columns]))
-    d = prefixed(discounts, prefix, wanted)
+    Among matches a specific promotion beats a wildcard, then the latest start, then the
+    greatest key values.
+
+    The promotions running on each asked (discount, day) are listed in that order first; a line
+    joins its list and takes the first that fits, so lines are neither multiplied nor sorted."""
+    days = asked_days(lines, value, at) if days is None else days
+    known = F.col("dscnt_ctgry") != F.lit("Unknown")
+    rank = ["dscnt_start_date", "dscnt_ctgry", "dscnt_sub_ctgry", START, END]
+    offer = F.struct(known.alias("_specific"), *rank, *[c for c in columns if c not in rank])
+    running = (days.join(discounts, (F.col("_key") == F.col("dscnt_value"))
+                         & F.col("_day").between(F.col("dscnt_start_date"), F.col("dscnt_end_date")))
+               .groupBy("_key", "_day").agg(F.sort_array(F.collect_list(offer), asc=False).alias("_offers")))
     probe = whole_seconds(F.col(at))
-    day = F.to_date(probe)
-    c, s = d[prefix + "dscnt_ctgry"], d[prefix + "dscnt_sub_ctgry"]
-    cond = ((F.col(value) == d[prefix + "dscnt_value"])
-            & (d[prefix + START] <= probe) & (probe <= d[prefix + END])
-            & (d[prefix + "dscnt_start_date"] <= day) & (day <= d[prefix + "dscnt_end_date"])
-            & (((c == F.col(category)) & (s == F.col(sub_category))) | (c == F.lit("Unknown"))))
-    if day_range is not None:
-        d = d.withColumn(prefix + "_day", F.explode(day_buckets(d[prefix + "dscnt_start_date"],
-                                                                d[prefix + "dscnt_end_date"], *day_range)))
-        cond = cond & (day == d[prefix + "_day"])
-    joined = lines.join(d, cond, "left")
-    rank = Window.partitionBy(*line_id).orderBy(
-        (F.col(prefix + "dscnt_ctgry") != F.lit("Unknown")).desc_nulls_last(),
-        F.col(prefix + "dscnt_start_date").desc_nulls_last(), F.col(prefix + "dscnt_ctgry").desc_nulls_last(),
-        F.col(prefix + "dscnt_sub_ctgry").desc_nulls_last(), F.col(prefix + START).desc_nulls_last())
-    picked = joined.withColumn("_rank", F.row_number().over(rank)).filter(F.col("_rank") == 1).drop("_rank")
-    return picked.drop(prefix + "_day") if day_range is not None else picked
+
+    def fits(p: Column) -> Column:
+        same = (p["dscnt_ctgry"] == F.col(category)) & (p["dscnt_sub_ctgry"] == F.col(sub_category))
+        return (p[START] <= probe) & (probe <= p[END]) & (same | ~p["_specific"])
+
+    listed = lines.join(running, (lines[value] == running["_key"]) & (F.to_date(probe) == running["_day"]), "left")
+    chosen = listed.withColumn("_offer", F.try_element_at(F.filter("_offers", fits), F.lit(1)))
+    return chosen.select(*lines.columns, *[F.col("_offer")[c].alias(prefix + c) for c in columns])

@@ -14,6 +14,9 @@ greatest start <= T, ``next`` any version starting after T):
 * no ``next`` and ``prev`` has equal attributes (null-safe): skip;
 * otherwise insert a version starting at T.
 
+Every version carries the file that created it and the file applied last among those that
+inserted, replaced, closed or shortened it.
+
 Versions of a key tile time: each ends one second before the next start, the last is open
 (2261-12-31 23:59:59) and active. So closing the active version and shortening a late
 version's predecessor both fall out of the sorted version list.
@@ -31,6 +34,8 @@ from tillhouse.functions.dates import OPEN_END, SINCE_ALWAYS, ts_literal
 START = "effective_start_date"
 END = "effective_end_date"
 ACTIVE = "flag_active"
+CREATED = "created_file"
+UPDATED = "updated_file"
 
 
 def _null_safe_equal(a: Column, b: Column, names: Sequence[str]) -> Column:
@@ -40,8 +45,9 @@ def _null_safe_equal(a: Column, b: Column, names: Sequence[str]) -> Column:
     return cond
 
 
-def _version(t: Column, f: Column, late: Column, attrs: Column) -> Column:
-    return F.struct(t.alias("s"), f.alias("f"), late.alias("late"), attrs.alias("a"))
+def _version(t: Column, f: Column, late: Column, created: Column, updated: Column, attrs: Column) -> Column:
+    return F.struct(t.alias("s"), f.alias("f"), late.alias("late"), created.alias("created"), updated.alias("updated"),
+                    attrs.alias("a"))
 
 
 def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
@@ -52,9 +58,9 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
     ``events`` holds one row per (batch, key) with the key columns, the attribute columns,
     a sortable arrival ``order`` column, the ``batch_time`` T and the ``source`` file.
     ``initial`` optionally holds the stored versions (key columns, attributes,
-    ``effective_start_date``, ``source``) of the keys to merge into.
+    ``effective_start_date``, ``source``, ``created_file``, ``updated_file``) of the keys to merge into.
 
-    Returns key columns plus ``versions`` (array of struct s, f, late, a) and ``log``
+    Returns key columns plus ``versions`` (array of struct s, f, late, created, updated, a) and ``log``
     (array of struct f, t, outcome, late, is_new) in arrival order.
     """
     keys = list(keys)
@@ -70,11 +76,13 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
     )
     grouped = ev.groupBy(*keys).agg(F.array_sort(F.collect_list("e")).alias("evs"))
 
-    version_type = f"array<struct<s:timestamp,f:string,late:boolean,a:{_struct_ddl(events, attrs)}>>"
+    version_type = ("array<struct<s:timestamp,f:string,late:boolean,created:string,updated:string,"
+                    f"a:{_struct_ddl(events, attrs)}>>")
     if initial is not None:
         init = initial.select(
             *keys,
-            _version(F.col(START), F.col(source), F.lit(False), F.struct(*[F.col(a) for a in attrs])).alias("v"),
+            _version(F.col(START), F.col(source), F.lit(False), F.col(CREATED), F.col(UPDATED),
+                     F.struct(*[F.col(a) for a in attrs])).alias("v"),
         ).groupBy(*keys).agg(F.collect_list("v").alias("init_v"))
         grouped = grouped.join(init, keys, "left")
         start_versions = F.array_sort(F.coalesce(F.col("init_v"), F.array().cast(version_type)))
@@ -99,10 +107,18 @@ def scd2_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
                    .when(prev["s"] == t, F.when(same, F.lit("skip")).otherwise(F.lit("replace")))
                    .when(~has_next & same, F.lit("skip"))
                    .otherwise(F.lit("insert")))
-        new_v = _version(t, e["f"], has_next, e["a"])
-        appended = F.array_append(vs, new_v)
-        vs2 = (F.when(outcome == "insert", F.when(in_order, appended).otherwise(F.array_sort(appended)))
-               .when(outcome == "replace", F.transform(vs, lambda v: F.when(v["s"] == t, new_v).otherwise(v)))
+        def new_version(created: Column) -> Column:
+            return _version(t, e["f"], has_next, created, e["f"], e["a"])
+
+        inserted = new_version(e["f"])
+        closed = last.withField("updated", e["f"])
+        appended = F.when(last.isNull(), F.array(inserted)).otherwise(
+            F.concat(F.slice(vs, F.lit(1), F.greatest(F.size(vs) - 1, F.lit(0))), F.array(closed, inserted)))
+        shortened = F.transform(vs, lambda v: F.when(v["s"] == prev["s"], v.withField("updated", e["f"])).otherwise(v))
+        vs2 = (F.when(outcome == "insert", F.when(in_order, appended)
+                      .otherwise(F.array_sort(F.array_append(shortened, inserted))))
+               .when(outcome == "replace",
+                     F.transform(vs, lambda v: F.when(v["s"] == t, new_version(v["created"])).otherwise(v)))
                .otherwise(vs))
         entry = F.struct(e["f"].alias("f"), t.alias("t"), outcome.alias("outcome"),
                          has_next.alias("late"), is_new.alias("is_new"))
@@ -132,6 +148,7 @@ def explode_versions(folded: DataFrame, keys: Sequence[str], attributes: Sequenc
     rows = folded.select(*keys, F.explode(F.transform("versions", bound)).alias("x"))
     out = [*(F.col(k) for k in keys), *(F.col("x.v.a")[a].alias(a) for a in attributes),
            F.col("x.v.s").alias(START), F.col("x.end").alias(END), F.col("x.flag").alias(ACTIVE)]
+    out += [F.col("x.v.created").alias(CREATED), F.col("x.v.updated").alias(UPDATED)]
     if source:
         out.append(F.col("x.v.f").alias(source))
     out.append(F.col("x.v.late").alias("_late"))
@@ -165,21 +182,26 @@ def surrogate_key(dimension: str, parts: Sequence[Column | str]) -> Column:
 
 
 def scd1_fold(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
-              order: str = "_order", initial: DataFrame | None = None) -> DataFrame:
-    """SCD1: each key keeps the attributes of its last-applied batch row, NULLs included.
+              order: str = "_order", source: str = "src_file", initial: DataFrame | None = None) -> DataFrame:
+    """SCD1: each key keeps the attributes of its last-applied batch row, NULLs included, with the
+    files that brought the key first and last.
 
-    ``initial`` (stored rows, same columns) is overwritten where the batch has the key;
-    keys absent from the batch are kept; nothing is deleted.
+    ``initial`` (stored rows, same columns) is overwritten where the batch has the key, except for
+    its ``created_file``; keys absent from the batch are kept; nothing is deleted.
     """
     keys = list(keys)
     attrs = list(attributes)
     latest = events.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col(order)).alias("_a"))
-    latest = latest.select(*keys, *[F.col("_a")[a].alias(a) for a in attrs])
+        F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col(order)).alias("_a"),
+        F.min_by(source, order).alias(CREATED), F.max_by(source, order).alias(UPDATED))
+    columns = [*keys, *attrs, CREATED, UPDATED]
+    latest = latest.select(*keys, *[F.col("_a")[a].alias(a) for a in attrs], CREATED, UPDATED)
     if initial is None:
         return latest
-    kept = initial.select(*keys, *attrs).join(latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest)
+    before = initial.select(*keys, F.col(CREATED).alias("_created"))
+    merged = latest.join(before, keys, "left").withColumn(CREATED, F.coalesce("_created", CREATED)).select(columns)
+    kept = initial.select(columns).join(latest.select(*keys), keys, "left_anti")
+    return kept.unionByName(merged)
 
 
 def current_versions(dim: DataFrame) -> DataFrame:

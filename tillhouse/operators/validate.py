@@ -2,19 +2,19 @@
 accepted/rejected split.
 
 Money arithmetic is exact decimal arithmetic. Spark keeps 38 digits of a product and drops
-decimals beyond, so inputs and partial products are held at widths that fit: six decimals for
-prices, rates and fractions, ten digits for quantities. A value too large for its width makes
-the amount NULL, and with it the line invalid, instead of failing the query.
+decimals beyond, so inputs and partial products are held at widths that fit: nine decimals for
+prices and discounts, six for rates, ten digits for quantities. A value too large for its width
+makes the amount NULL, and with it the line invalid, instead of failing the query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PRICE = "decimal(15,6)"
+PRICE = "decimal(19,9)"
 RATE = "decimal(13,6)"
-FRACTION = "decimal(7,6)"
+FRACTION = "decimal(10,9)"
 QTY = "decimal(10,0)"
 TOTAL = "decimal(24,9)"
 OUT = "decimal(38,9)"
@@ -34,7 +34,7 @@ def is_sale_invoice(invoice: Column) -> Column:
 def expected_line_total(price: Column, discount: Column, qty: Column, invoice: Column) -> Column:
     """Price x (1 - discount) x quantity, negated unless the invoice starts with 'INV'."""
     one_minus = (F.lit(1) - discount.try_cast(FRACTION)).try_cast(FRACTION)
-    amount = price.try_cast(PRICE) * one_minus * qty.try_cast(QTY)
+    amount = (price.try_cast(PRICE) * one_minus).try_cast("decimal(27,18)") * qty.try_cast(QTY)
     return F.when(is_sale_invoice(invoice), amount).otherwise(-amount).cast(OUT)
 
 
@@ -55,11 +55,6 @@ def check_variant(value: Column, offered: Column) -> Column:
     return F.when(ok, value).otherwise(F.lit("Unknown"))
 
 
-def invoice_totals(df: DataFrame, partition: list[str], line_total: str = "_line_total") -> Column:
-    """Sum of the given-or-imputed line totals per invoice within its file."""
-    return F.sum(line_total).over(Window.partitionBy(*partition)).cast(OUT)
-
-
 def all_flags(df_flags=FLAGS) -> Column:
     cond = F.lit(True)
     for f in df_flags:

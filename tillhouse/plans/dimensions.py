@@ -21,7 +21,7 @@ from tillhouse.operators import quality as Q
 from tillhouse.operators.cleanse import cleanse, store_size
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.enrich import currency_enrich, currency_rates, daily_weather, store_places, translate_locations
-from tillhouse.operators.scd import (ACTIVE, END, START, explode_versions, first_load_time, scd1_fold, scd2_fold,
+from tillhouse.operators.scd import (ACTIVE, CREATED, END, START, UPDATED, explode_versions, first_load_time, scd1_fold, scd2_fold,
                                      surrogate_key)
 from tillhouse.functions.text import trim_all
 from tillhouse.sources.feeds import arrival_order, first_delivery
@@ -32,14 +32,13 @@ from tillhouse.spec import TableSpec
 
 def file_gate(feed: DataFrame, spec: TableSpec, required: Sequence[str] | None = None,
               tolerances: dict[str, float] | None = None, extra: Sequence[Q.Check] = ()) -> DataFrame:
-    """Per batch file: failed landing checks and whether the file may load."""
+    """Per batch file: failed landing checks, whether the file may load, and its first arrival."""
     checks = Q.landing_checks(spec, required=required, tolerances=tolerances, row_count=True) + list(extra)
-    return Q.failures_per_group(Q.evaluate(feed, checks, by=["src_file"]), ["src_file"])
+    return Q.gate(feed, checks, ["src_file"], first_arrived_at=F.min("arrived_at"))
 
 
 def customer_file_gate(feed: DataFrame) -> DataFrame:
-    checks = Q.landing_checks(C.CUSTOMERS, tolerances=C.INVALID_PERCENT_LIMITS)
-    return Q.failures_per_group(Q.evaluate(feed, checks, by=["src_file"]), ["src_file"])
+    return file_gate(feed, C.CUSTOMERS, tolerances=C.INVALID_PERCENT_LIMITS)
 
 
 def promotion_inverted(start: str = "dscnt_start_date", end: str = "dscnt_end_date") -> Column:
@@ -55,10 +54,9 @@ def discount_file_gate(feed: DataFrame) -> DataFrame:
     # a natural key (start, category, sub-category).
     distinct_rows = cleanse(feed, C.DISCOUNTS).select("src_file", *C.DISCOUNTS.names).distinct()
     repeats = Q.check_unique(distinct_rows, C.DISCOUNTS.natural_key, by=["src_file"])
+    failed = (F.col("failed_checks") + F.when(F.col("_rep") > 0, 1).otherwise(0)).cast("bigint")
     return (base.join(repeats.select("src_file", F.col("value").alias("_rep")), "src_file", "left")
-            .select("src_file",
-                    (F.col("failed_checks") + F.when(F.col("_rep") > 0, 1).otherwise(0)).cast("bigint").alias("failed_checks"))
-            .withColumn("passed", F.col("failed_checks") == 0))
+            .select("src_file", failed.alias("failed_checks"), (failed == 0).alias("passed"), "first_arrived_at"))
 
 
 GATES = {
@@ -72,10 +70,9 @@ GATES = {
 
 # ---------------------------------------------------------------- applied files
 
-def applied_files(feed: DataFrame, gate: DataFrame) -> DataFrame:
+def applied_files(gate: DataFrame) -> DataFrame:
     """Files that pass their gate, with arrival order, batch time and first-load marker."""
-    files = (feed.groupBy("src_file").agg(F.min("arrived_at").alias("first_arrived_at"))
-             .join(gate.filter("passed").select("src_file"), "src_file", "left_semi")
+    files = (gate.filter("passed").select("src_file", "first_arrived_at")
              .withColumn("_order", arrival_order())
              .withColumn("batch_load_ts", batch_time(F.col("src_file"))))
     first = files.agg(F.min("_order").alias("m")).scalar()
@@ -84,13 +81,16 @@ def applied_files(feed: DataFrame, gate: DataFrame) -> DataFrame:
 
 def applied_rows(feed: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of the first delivery of each applied file, with the file's arrival columns."""
-    return first_delivery(feed).join(files, "src_file")
+    return feed.join(files, "src_file").filter(F.col("arrived_at") == F.col("first_arrived_at"))
 
 
-def per_file_rows(rows: DataFrame, spec: TableSpec, keys: Sequence[str]) -> DataFrame:
-    """Cleansed rows reduced to one per key and file: the greatest row wins (NULLs lowest)."""
-    cleansed = cleanse(rows, spec)
+def one_per_key(cleansed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cleansed rows reduced to one per key and file: the greatest row wins (NULLs lowest). In a
+    feed without a key column, equal rows of a file count once."""
+    keys = spec.natural_key
     payload = [c for c in spec.names if c not in keys] + ["_order", "_first", "batch_load_ts"]
+    if not spec.keys:
+        return cleansed.select("src_file", *keys, *payload).distinct()
     return latest_per_key(cleansed, ["src_file", *keys], [], payload=payload)
 
 
@@ -115,15 +115,14 @@ def scd2_load(events: DataFrame, files: DataFrame, spec: TableSpec, columns: Seq
         versions = versions.withColumns(derived)
     versions = versions.withColumn(spec.surrogate, surrogate_key(spec.name, [*keys, START]))
     cols = list(columns) if columns else spec.dimension_columns
-    dim = versions.select(spec.surrogate, *cols, START, END, ACTIVE, "src_file", "_late")
+    dim = versions.select(spec.surrogate, *cols, START, END, ACTIVE, CREATED, UPDATED, "src_file", "_late")
     return HistoryLoad(dim, folded, files, ev, spec)
 
 
 def feed_history(feed: DataFrame, spec: TableSpec, gate: DataFrame, columns: Sequence[str] | None = None,
                  derived: dict[str, Column] | None = None) -> HistoryLoad:
-    files = applied_files(feed, gate)
-    events = per_file_rows(applied_rows(feed, files), spec, spec.natural_key)
-    return scd2_load(events, files, spec, columns, derived)
+    files = applied_files(gate)
+    return scd2_load(one_per_key(cleanse(applied_rows(feed, files), spec), spec), files, spec, columns, derived)
 
 
 def load_customers(feed: DataFrame) -> HistoryLoad:
@@ -144,21 +143,19 @@ def load_stores(feed: DataFrame) -> HistoryLoad:
 
 
 def load_discounts(feed: DataFrame) -> HistoryLoad:
-    spec = C.DISCOUNTS
-    files = applied_files(feed, discount_file_gate(feed))
-    rows = cleanse(applied_rows(feed, files), spec)
-    events = rows.select("src_file", *spec.names, "_order", "_first", "batch_load_ts").distinct()
-    return scd2_load(events, files, spec)
+    return feed_history(feed, C.DISCOUNTS, discount_file_gate(feed))
 
 
 def load_employees(feed: DataFrame) -> HistoryLoad:
-    spec = C.EMPLOYEES
-    files = applied_files(feed, GATES["employee_feed"](feed))
-    events = per_file_rows(applied_rows(feed, files), spec, spec.natural_key)
+    files = applied_files(GATES["employee_feed"](feed))
+    return scd1_load(one_per_key(cleanse(applied_rows(feed, files), C.EMPLOYEES), C.EMPLOYEES), files, C.EMPLOYEES)
+
+
+def scd1_load(events: DataFrame, files: DataFrame, spec: TableSpec) -> HistoryLoad:
     keys = list(spec.natural_key)
     attrs = spec.attributes
     latest = scd1_fold(events, keys, attrs)
-    dim = latest.select(surrogate_key(spec.name, keys).alias(spec.surrogate), *keys, *attrs)
+    dim = latest.select(surrogate_key(spec.name, keys).alias(spec.surrogate), *keys, *attrs, CREATED, UPDATED)
     return HistoryLoad(dim, latest, files, events, spec)
 
 
@@ -175,11 +172,9 @@ def load_currency(payloads: DataFrame, names: DataFrame) -> HistoryLoad:
     replies = first_delivery(payloads)
     feed = currency_feed(replies, names).join(replies.select("src_file", "arrived_at"), "src_file")
     gate = file_gate(feed, spec)
-    files = applied_files(feed, gate)
+    files = applied_files(gate)
     rows = cleanse(feed.join(files, "src_file"), spec)
-    events = latest_per_key(rows, ["src_file", "crncy_cd"], [],
-                            payload=[c for c in spec.names if c != "crncy_cd"] + ["_order", "_first", "batch_load_ts"])
-    return scd2_load(events, files, spec)
+    return scd2_load(one_per_key(rows, spec), files, spec)
 
 
 # ---------------------------------------------------------------- weather

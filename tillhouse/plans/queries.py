@@ -138,7 +138,7 @@ def load_currency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_employees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _wh(spark, base_dir).employees.dimension
+    return _wh(spark, base_dir).employees.dimension.select(C.EMPLOYEES.surrogate, *C.EMPLOYEES.dimension_columns)
 
 
 def load_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,11 +485,11 @@ def incremental_pos_slice(spark: SparkSession, base_dir: str, mark: dt.datetime
 
 
 def transaction_file_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _transaction_file_gate(S.read_table(spark, base_dir, "pos_lines"))
+    return _transaction_file_gate(S.read_table(spark, base_dir, "pos_lines")).drop("first_arrived_at")
 
 
 def customer_file_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.customer_file_gate(S.read_table(spark, base_dir, "customer_feed"))
+    return D.customer_file_gate(S.read_table(spark, base_dir, "customer_feed")).drop("first_arrived_at")
 
 
 def _per_file(df: DataFrame, checks: list[Q.Check]) -> DataFrame:
@@ -749,15 +749,27 @@ def build_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.date_dimension(span.select(F.explode(F.sequence(F.trunc("first", "year"), until)).alias("full_date")))
 
 
-def load_transactions(spark: SparkSession, base_dir: str, files_per_run: int = 250) -> DataFrame:
-    """Apply every point-of-sale file in arrival order through the transaction job and
-    return the resulting fact table."""
+def _loaded_sales(spark: SparkSession, base_dir: str, files_per_run: int = 1000):
+    """The warehouse folder into which the sales job has loaded every point-of-sale file of
+    ``base_dir``, shared by the queries of a session."""
     from tillhouse.plans import jobs as J
-    wh = _job_root(spark, "load_transactions")
-    job = J.TransactionJob(_wh(spark, base_dir))
-    J.run_transaction_files(wh, S.read_table(spark, base_dir, "pos_lines"), job, J.Run.start("load_transactions"),
-                            files_per_run=files_per_run)
-    fact = J.FactStore(wh).read()
-    if fact is None:
-        return spark.createDataFrame([], "trn_id string, trn_date timestamp, src_file string, created_src_file string")
-    return fact
+    star = _wh(spark, base_dir)
+    if star.loaded_sales is None:
+        wh = _job_root(spark, "sales")
+        J.run_transaction_files(wh, star.table("pos_lines"), J.TransactionJob(star), J.Run.start("load_transactions"),
+                                files_per_run=files_per_run)
+        star.loaded_sales = wh
+    return star.loaded_sales
+
+
+def load_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply every point-of-sale file in arrival order through the sales job and return the
+    resulting fact table: every accepted line at its latest version."""
+    from tillhouse.plans import jobs as J
+    return J.sales_fact(_loaded_sales(spark, base_dir))
+
+
+def sales_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account for every point-of-sale file, from the tables that the sales job wrote."""
+    from tillhouse.plans import jobs as J
+    return J.sales_load_report(_loaded_sales(spark, base_dir), _wh(spark, base_dir))

@@ -18,18 +18,16 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog as C
 from tillhouse.functions.dates import batch_time
-from tillhouse.operators import quality as Q
 from tillhouse.operators.cleanse import cast_transactions
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.fact import MEASURES, fact_keys, fact_measures, trn_id
-from tillhouse.operators.joins import discount_match, lookup_join, point_in_time_join
+from tillhouse.operators.fact import MEASURES, fact_keys, fact_measures, fact_upsert, trn_id, with_arrival
+from tillhouse.operators.joins import as_of_join, asked_days, discount_match, lookup_join, point_in_time_join
 from tillhouse.operators.marts import calendar_fields
-from tillhouse.operators.scd import END, START
-from tillhouse.operators.validate import (FLAGS, OUT, all_flags, check_variant, expected_line_total, imputed_type,
-                                          is_sale_invoice, within)
-from tillhouse.functions.text import trim_all
+from tillhouse.operators.scd import START
+from tillhouse.operators.validate import (FLAGS, OUT, accepted_rows, check_variant, expected_line_total, imputed_type,
+                                          is_sale_invoice, rejected_rows, within)
 from tillhouse.plans import dimensions as D
-from tillhouse.session import configure
+from tillhouse.session import configure, find_checkpoint_dir, stored
 from tillhouse.sources.feeds import arrival_order, read_table
 
 LINE_ID = ["src_file", "trn_invc_id", "trn_line"]
@@ -37,9 +35,8 @@ TRN_COLUMNS = C.TRANSACTIONS.names
 
 
 def transaction_file_gate(pos: DataFrame) -> DataFrame:
-    """Per point-of-sale file: failed landing checks and whether it may load."""
-    checks = Q.landing_checks(C.TRANSACTIONS, required=C.TRANSACTIONS_LANDING_REQUIRED, row_count=True)
-    return Q.failures_per_group(Q.evaluate(pos, checks, by=["src_file"]), ["src_file"])
+    """Per point-of-sale file: failed landing checks, whether it may load, and its first arrival."""
+    return D.file_gate(pos, C.TRANSACTIONS, required=C.TRANSACTIONS_LANDING_REQUIRED)
 
 
 def cast_pos(pos: DataFrame) -> DataFrame:
@@ -62,11 +59,10 @@ def clean_transactions(pos: DataFrame) -> DataFrame:
 class Warehouse:
     """Plans of every layer over ``base_dir/<table>.parquet``.
 
-    With ``materialize`` (the default) each dimension, the validated lines and the
-    per-line fact rows are checkpointed into the session's shared checkpoint folder the
-    first time a query needs them, as a warehouse stores its layers: later queries read
-    them instead of recomputing, and the lineage is cut, so a lost executor only recomputes
-    from the stored layer.
+    With ``materialize`` (the default) each dimension, the typed lines, the validated lines and
+    the fact are written as Parquet into the session's shared checkpoint folder the first time a
+    query needs them, as a warehouse stores its layers: later queries read the columns they need
+    instead of recomputing, and a lost executor only recomputes from the stored layer.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True, pos: DataFrame | None = None):
@@ -74,6 +70,7 @@ class Warehouse:
         self.base_dir = base_dir
         self.materialize = materialize
         self._pos = pos
+        self.loaded_sales = None  # where the sales job has loaded this folder's files, once it ran
 
     def table(self, name: str) -> DataFrame:
         if name == "pos_lines" and self._pos is not None:
@@ -86,18 +83,16 @@ class Warehouse:
     def for_pos(self, pos: DataFrame) -> "Warehouse":
         """A view that validates other point-of-sale rows (one arriving file) against this
         warehouse's dimensions, reusing them when already built."""
-        view = Warehouse(self.spark, self.base_dir, materialize=False, pos=pos)
+        view = Warehouse(self.spark, self.base_dir, self.materialize, pos=pos)
         for name in self.DIMENSIONS:
             setattr(view, name, getattr(self, name))
         return view
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        if self.materialize and self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        return df
+    def _stored(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        return stored(df, name, by) if self.materialize and find_checkpoint_dir(self.spark) else df
 
     def _stored_load(self, h: D.HistoryLoad) -> D.HistoryLoad:
-        h.dimension = self._stored(h.dimension)
+        h.dimension = self._stored(h.dimension, h.spec.name)
         return h
 
     # ------------------------------------------------------------ dimensions
@@ -136,7 +131,7 @@ class Warehouse:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return self._stored(D.load_locations(self.location_pairs, self.table("place_names")))
+        return self._stored(D.load_locations(self.location_pairs, self.table("place_names")), "locations")
 
     # ------------------------------------------------------------ point-of-sale lines
     @cached_property
@@ -148,9 +143,7 @@ class Warehouse:
         """Lines of gated files, cast and deduplicated within their file, with the file's
         arrival order, the expected line total E and the invoice sum S of the file."""
         pos = self.table("pos_lines")
-        files = (pos.groupBy("src_file").agg(F.min("arrived_at").alias("first_arrived_at"))
-                 .join(self.pos_gate.filter("passed").select("src_file"), "src_file", "left_semi")
-                 .select("src_file", arrival_order().alias("_order")))
+        files = self.pos_gate.filter("passed").select("src_file", arrival_order().alias("_order"))
         casted = cast_pos(pos.select(*TRN_COLUMNS, "src_file").join(files, "src_file"))
         # One shuffle on (file, invoice) serves both the per-file dedup and the invoice sums.
         casted = casted.repartition("src_file", "trn_invc_id")
@@ -158,15 +151,7 @@ class Warehouse:
         e = expected_line_total(F.col("trn_unit_prc"), F.col("trn_dscnt"), F.col("trn_qty"), F.col("trn_invc_id"))
         with_e = deduped.withColumn("_e", e).withColumn("_line_total", F.coalesce(F.col("trn_line_ttl"), F.col("_e")))
         s = F.sum("_line_total").over(Window.partitionBy("src_file", "trn_invc_id")).cast(OUT)
-        return with_e.withColumn("_s", s)
-
-    @cached_property
-    def sale_days(self) -> tuple:
-        """First and last sale day of the point-of-sale feed, as scalar subqueries over one
-        pruned column; they bound the day buckets of the range joins."""
-        day = F.to_date(F.try_to_timestamp(trim_all(F.col("trn_date")), F.lit("yyyy-MM-dd HH:mm:ss")))
-        pos = self.table("pos_lines").select(day.alias("d"))
-        return pos.agg(F.min("d")).scalar(), pos.agg(F.max("d")).scalar()
+        return self._stored(with_e.withColumn("_s", s), "lines")
 
     def build_dimensions(self) -> None:
         """Build (and store) the independent dimensions concurrently: each is a chain of
@@ -194,16 +179,13 @@ class Warehouse:
         x = point_in_time_join(x, self.stores.dimension, [("trn_str_id", "str_id")], at,
                                ["str_id", "str_surr_key", "str_name", "str_sz", "str_city", "str_cntry", "str_lat",
                                 "str_lon"], "s_")
-        x = point_in_time_join(x, self.currency.dimension, [("trn_crncy", "crncy_cd")], at,
-                               ["crncy_surr_key", "crncy_rt_usd", "crncy_sbl"], "r_", day_range=self.sale_days)
+        x = as_of_join(x, self.currency.dimension, ("trn_crncy", "crncy_cd"), "trn_date",
+                       ["crncy_surr_key", "crncy_rt_usd", "crncy_sbl"], "r_",
+                       days=asked_days(self.lines, "trn_crncy", "trn_date"))
         x = lookup_join(x, self.employees.dimension, [("trn_emply_id", "emply_id")], ["emply_surr_key"], "e_")
-        return self._choose_promotion(x)
-
-    def _choose_promotion(self, x: DataFrame) -> DataFrame:
-        cols = ["dscnt_surr_key", "dscnt_start_date", "dscnt_end_date", "dscnt_value", "dscnt_desc", "dscnt_ctgry",
-                "dscnt_sub_ctgry", START, END]
-        return discount_match(x, self.discounts.dimension, LINE_ID, "trn_dscnt", "trn_date", "p_prd_ctgry",
-                              "p_prd_sub_ctgry", cols, "d_", day_range=self.sale_days)
+        return discount_match(x, self.discounts.dimension, "trn_dscnt", "trn_date", "p_prd_ctgry", "p_prd_sub_ctgry",
+                              ["dscnt_surr_key", "dscnt_start_date", "dscnt_value", "dscnt_desc", "dscnt_ctgry",
+                               "dscnt_sub_ctgry"], days=asked_days(self.lines, "trn_dscnt", "trn_date"))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -231,74 +213,39 @@ class Warehouse:
             "trn_sz": check_variant(F.col("trn_sz"), F.col("p_prd_sizes")),
             "trn_cl": check_variant(F.col("trn_cl"), F.col("p_prd_color")),
         }
-        return self._stored(self.resolved.withColumns(flags).withColumns(imputed))
+        return self._stored(self.resolved.withColumns(flags).withColumns(imputed), "validated")
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.flagged.filter(all_flags())
+        return accepted_rows(self.flagged)
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return self.flagged.filter(~all_flags())
+        return rejected_rows(self.flagged)
 
     @cached_property
     def measured(self) -> DataFrame:
         """Accepted lines with fact keys and the nine USD measures."""
-        a = self.accepted.withColumn("trn_id", trn_id(F.col("trn_invc_id"), F.col("trn_line")))
-        a = a.withColumns(fact_keys(F.col("trn_date")))
-        m = fact_measures(F.col("trn_unit_prc"), F.col("r_crncy_rt_usd"), F.col("trn_dscnt"), F.col("trn_qty"),
-                          F.col("p_prd_cost"), F.col("trn_line_ttl"))
-        return a.withColumns({f"m_{k}": v for k, v in m.items()})
+        return measured_lines(self.accepted)
 
     # ------------------------------------------------------------ per trn_id
     @cached_property
     def per_trn_id(self) -> DataFrame:
-        """One row per trn_id: the kept fact row (latest trn_date, ties to later arrival),
-        the latest-arriving line's place and day, and the file that first inserted it."""
-        m = self.measured
-        kept_cols = [c for c in m.columns if c != "trn_id"]
-        latest_cols = ["src_file", "trn_date", "c_cstmr_city", "c_cstmr_cntry", "s_str_city", "s_str_cntry",
-                       "s_str_lat", "s_str_lon"]
-        g = m.groupBy("trn_id").agg(
-            F.max_by(F.struct(*[F.col(c) for c in kept_cols]), F.struct("trn_date", "_order")).alias("k"),
-            F.max_by(F.struct(*[F.col(c) for c in latest_cols]), F.col("_order")).alias("l"),
-            F.min_by(F.col("src_file"), F.col("_order")).alias("created_src_file"))
-        return self._stored(g.select("trn_id", *[F.col("k")[c].alias(c) for c in kept_cols],
-                                     *[F.col("l")[c].alias("l_" + c) for c in latest_cols], "created_src_file"))
-
-    def _with_weather(self, df: DataFrame) -> DataFrame:
-        w = self.weather.dimension.select("wthr_surr_key", "wthr_date", "wthr_lat", "wthr_lon", "wthr_tmp_avg",
-                                          "wthr_prcp")
-        cond = ((F.to_date(df["l_trn_date"]) == w["wthr_date"]) & (df["l_s_str_lat"] == w["wthr_lat"])
-                & (df["l_s_str_lon"] == w["wthr_lon"]))
-        return df.join(w, cond, "inner")
-
-    def _with_locations(self, df: DataFrame) -> DataFrame:
-        loc = self.locations
-        lc = loc.select(F.col("lct_raw_city").alias("_cc"), F.col("lct_raw_cntry").alias("_cn"),
-                        F.col("lct_surr_key").alias("cstmr_lct_key"),
-                        F.col("lct_tr_city").alias("cstmr_tr_city"), F.col("lct_tr_cntry").alias("cstmr_tr_cntry"))
-        ls = loc.select(F.col("lct_raw_city").alias("_sc"), F.col("lct_raw_cntry").alias("_sn"),
-                        F.col("lct_surr_key").alias("str_lct_key"),
-                        F.col("lct_tr_city").alias("str_tr_city"), F.col("lct_tr_cntry").alias("str_tr_cntry"))
-        out = df.join(lc, (df["l_c_cstmr_city"] == lc["_cc"]) & (df["l_c_cstmr_cntry"] == lc["_cn"]), "inner")
-        out = out.join(ls, (out["l_s_str_city"] == ls["_sc"]) & (out["l_s_str_cntry"] == ls["_sn"]), "inner")
-        return out.drop("_cc", "_cn", "_sc", "_sn")
+        """The sales fact: one row per trn_id (see ``fact_upsert``), stored by month."""
+        return self._stored(fact_upsert(incoming_fact_rows(self.measured)), "fact", by="trn_month")
 
     @cached_property
     def weather_for_sales(self) -> DataFrame:
-        return self._with_weather(self.per_trn_id)
+        return with_weather(self.per_trn_id, self.weather.dimension)
 
     @cached_property
     def location_roles(self) -> DataFrame:
-        return self._with_locations(self.per_trn_id)
+        return with_locations(self.per_trn_id, self.locations)
 
     @cached_property
     def fact_lines(self) -> DataFrame:
         """Kept fact rows that found weather and both locations, with calendar fields."""
-        f = self._with_locations(self._with_weather(self.per_trn_id))
-        day = F.to_date("trn_date")
-        return f.withColumn("date", day).withColumns(calendar_fields(day))
+        return reported_lines(self.per_trn_id, self.weather.dimension, self.locations)
 
     @cached_property
     def store_days(self) -> DataFrame:
@@ -308,6 +255,63 @@ class Warehouse:
                         F.col("s_str_cntry").alias("country")).distinct()
 
 
+# ---------------------------------------------------------------- fact rows
+
+# What a fact row keeps of its line: business values, the dimension versions at the sale and the
+# attributes that reports group by. Measures follow as ``m_`` columns.
+FACT_COLUMNS = (
+    "trn_id", "trn_date", "trn_month", "_order", "src_file", "trn_hr", "trn_dt_key", "trn_type", "trn_sz", "trn_cl",
+    "trn_pymnt_mthd", "trn_cstmr_id", "trn_prd_id", "c_cstmr_id", "c_" + START, "c_cstmr_surr_key", "p_prd_surr_key",
+    "p_prd_ctgry", "p_prd_sub_ctgry", "s_str_id", "s_" + START, "s_str_surr_key", "s_str_name", "s_str_sz",
+    "s_str_cntry", "e_emply_surr_key", "d_dscnt_surr_key", "d_dscnt_desc", "r_crncy_surr_key", "r_crncy_rt_usd")
+# The place and day by which weather and locations are found; those of the latest-arriving line count.
+PLACE_COLUMNS = ("trn_date", "c_cstmr_city", "c_cstmr_cntry", "s_str_city", "s_str_cntry", "s_str_lat", "s_str_lon")
+
+
+def measured_lines(accepted: DataFrame) -> DataFrame:
+    """Accepted lines with fact keys and the nine USD measures."""
+    a = accepted.withColumn("trn_id", trn_id(F.col("trn_invc_id"), F.col("trn_line")))
+    a = a.withColumns(fact_keys(F.col("trn_date"))).withColumn("trn_month", F.date_format("trn_date", "yyyy-MM"))
+    m = fact_measures(F.col("trn_unit_prc"), F.col("r_crncy_rt_usd"), F.col("trn_dscnt"), F.col("trn_qty"),
+                      F.col("p_prd_cost"), F.col("trn_line_ttl"))
+    return a.withColumns({f"m_{k}": v for k, v in m.items()})
+
+
+def incoming_fact_rows(measured: DataFrame) -> DataFrame:
+    """Measured lines as rows that the fact merges."""
+    rows = with_arrival(measured, PLACE_COLUMNS)
+    arrival = [c for c in rows.columns if c.startswith("l_") or c.startswith("created_")]
+    return rows.select(*FACT_COLUMNS, *[f"m_{m}" for m in MEASURES], *arrival)
+
+
+def with_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
+    """Fact rows with the day's weather at the store; rows without it are left out."""
+    w = weather.select("wthr_surr_key", "wthr_date", "wthr_lat", "wthr_lon", "wthr_tmp_avg", "wthr_prcp")
+    cond = ((F.to_date(fact["l_trn_date"]) == w["wthr_date"]) & (fact["l_s_str_lat"] == w["wthr_lat"])
+            & (fact["l_s_str_lon"] == w["wthr_lon"]))
+    return fact.join(w, cond, "inner")
+
+
+def with_locations(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Fact rows with the translated places of customer and store; rows lacking one are left out."""
+    lc = locations.select(F.col("lct_raw_city").alias("_cc"), F.col("lct_raw_cntry").alias("_cn"),
+                          F.col("lct_surr_key").alias("cstmr_lct_key"),
+                          F.col("lct_tr_city").alias("cstmr_tr_city"), F.col("lct_tr_cntry").alias("cstmr_tr_cntry"))
+    ls = locations.select(F.col("lct_raw_city").alias("_sc"), F.col("lct_raw_cntry").alias("_sn"),
+                          F.col("lct_surr_key").alias("str_lct_key"),
+                          F.col("lct_tr_city").alias("str_tr_city"), F.col("lct_tr_cntry").alias("str_tr_cntry"))
+    out = fact.join(lc, (fact["l_c_cstmr_city"] == lc["_cc"]) & (fact["l_c_cstmr_cntry"] == lc["_cn"]), "inner")
+    out = out.join(ls, (out["l_s_str_city"] == ls["_sc"]) & (out["l_s_str_cntry"] == ls["_sn"]), "inner")
+    return out.drop("_cc", "_cn", "_sc", "_sn")
+
+
+def reported_lines(fact: DataFrame, weather: DataFrame, locations: DataFrame) -> DataFrame:
+    """The fact rows that reports count: with weather and both places, and with calendar fields."""
+    day = F.to_date("trn_date")
+    found = with_locations(with_weather(fact, weather), locations)
+    return found.withColumn("date", day).withColumns(calendar_fields(day))
+
+
 _CACHE: dict[tuple, Warehouse] = {}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,9 +21,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def find_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = find_checkpoint_dir(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return d.rstrip("/")
@@ -32,3 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's written tables."""
     return f"{checkpoint_dir(spark)}/tillhouse/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back: later readers
+    take only the columns they need, and a lost executor recomputes from the table. With ``by``
+    the table is partitioned by that column, rows being moved so that each value has few files."""
+    path = scratch_dir(df.sparkSession, f"layers/{name}")
+    if by:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
