@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm import (exact_dedup, nearest, ngram_join, packing, pieces, substring_dedup, suffix_dedup, token_counts, token_files,
-                           toxicity)
+from tillhouse.llm import (centroids, exact_dedup, nearest, ngram_join, packing, pieces, substring_dedup, suffix_dedup, token_counts,
+                           token_files, toxicity, whitening)
 from tillhouse.llm.storage import shared_folder, stored
 from tillhouse.llm.tokens import tokenizer_path
 
@@ -115,3 +115,22 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     found = pieces.decode_all(stored(pieces.encode(table(spark, folder, "documents"), model), "pieces"), model)
     return found.select("doc_id", "chunk", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
                         F.sha2("text", 256).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every vector."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its squared distance from the centroid, the sums of those distances
+    over the cluster and over all vectors, and a digest of the centroid."""
+    found, centres = centroids.cluster(table(spark, folder, "embeddings"))
+    found = stored(found, "clusters")
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centres.tolist())], "cluster int, centroid string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.agg(F.sum("distance")).scalar()
+    by_cluster = sums.join(digests, "cluster").select("cluster", "cluster_inertia", total.alias("inertia"),
+                                                      F.sha2("centroid", 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(by_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                                                 "centroid_sha256")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-LARGEST = 1 << 28  # whole numbers beyond count as this bound, which keeps sums of squares in a long
+LARGEST = 1 << 27  # larger whole numbers count as this one, so that squared distances of 64 entries fit a long
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
