@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm import (centroids, exact_dedup, nearest, ngram_join, packing, pieces, substring_dedup, suffix_dedup, token_counts,
-                           token_files, toxicity, whitening)
+                           token_files, toxicity, url_filter, whitening)
 from tillhouse.llm.storage import shared_folder, stored
 from tillhouse.llm.tokens import tokenizer_path
 
@@ -134,3 +134,8 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
                                                       F.sha2("centroid", 256).alias("centroid_sha256"))
     return found.join(F.broadcast(by_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                                                                  "centroid_sha256")
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by a rule or by how its characters follow each other."""
+    return url_filter.judge(table(spark, folder, "pages"))
