@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +107,30 @@ def landing_checks(spec: TableSpec, required: Iterable[str] | None = None,
     return checks
 
 
+def offending_values(feed: DataFrame, spec: TableSpec, required: Iterable[str] | None = None,
+                     tolerances: dict[str, float] | None = None, extra: Sequence[tuple[str, str, Column]] = ()) -> DataFrame:
+    """The values behind failed ``landing_checks``: (src_file, column, rule, value, row_count), with rule
+    'missing' or 'invalid'. Values of a tolerated column count only where their share fails the file.
+    ``extra`` names further (column, rule, predicate) to list the column's value for."""
+    tolerances = tolerances or {}
+    found = [(c, "missing", blank(F.col(c))) for c in (required if required is not None else spec.required)]
+    for col in spec.columns:
+        v = F.col(col.name)
+        breaks = [~whole_match(v, p) for p in (col.pattern, FORMATS.get(col.format)) if p] + ([~v.isin(*col.allowed)] if col.allowed else [])
+        if breaks:
+            counts = F.col(f"_bad_{col.name}") if col.name in tolerances else F.lit(True)
+            found.append((col.name, "invalid", ~blank(v) & reduce(Column.__or__, breaks) & counts))
+    if tolerances:
+        by_name = {chk.column: chk for chk in landing_checks(spec, required=(), tolerances=tolerances) if chk.column in tolerances}
+        shares = feed.groupBy("src_file").agg(*[(~chk.passed(chk.value)).alias(f"_bad_{c}") for c, chk in by_name.items()])
+        feed = feed.join(shares, "src_file")
+    entries = [F.when(broken, F.struct(F.lit(c).alias("column"), F.lit(rule).alias("rule"),
+                                       (F.lit(None) if rule == "missing" else F.col(c)).cast("string").alias("value")))
+               for c, rule, broken in [*found, *extra]]
+    return (feed.select("src_file", F.explode(F.array_compact(F.array(*entries))).alias("e"))
+            .groupBy("src_file", "e.column", "e.rule", "e.value").agg(F.count(F.lit(1)).alias("row_count")))
+
+
 def typed_layer_checks(spec: TableSpec, present: Sequence[str], range_checks: dict | None = None) -> list[Check]:
     """Checks of a typed layer (clean or star): the table is not empty and required columns
     are present; declared ranges hold. Patterns and formats apply to landing only."""
