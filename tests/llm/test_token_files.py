@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tillhouse.llm import token_files as T
+from tillhouse.llm import queries as Q, token_files as T
 from tillhouse.llm.storage import shared_folder
 from tillhouse.llm.tokens import Encoder, tokenizer_path
 
@@ -30,7 +30,10 @@ def test_shares_of_many_rare_ids_add_up():
     assert table.shares.sum() == 1 << table.bits and table.shares.min() == 1
 
 
-def test_files_give_back_every_document_in_order(spark):
+@pytest.mark.parametrize("kind", ["<u2", "<u4"])
+def test_files_give_back_every_document_in_order(spark, monkeypatch, kind):
+    assert T.id_type(tokenizer_path("word_bpe_49k.json"), 1) == "<u2" and T.id_type(tokenizer_path("word_bpe_49k.json"), 1 << 16) == "<u4"
+    monkeypatch.setattr(T, "id_type", lambda *_: kind)
     rows = [(5, "b b", 1), (3, None, 1), (9, "", 1), (7, "long words " * 40_000, 1), (3, "again", 1), (-1, "É <|endoftext|>", 1), (None, "x", 1)]
     path = shared_folder(spark, "test-files")
     T.write_tokens(spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(4), path, tokenizer_path("word_bpe_49k.json"))
@@ -49,3 +52,14 @@ def test_empty_table(spark):
     path = shared_folder(spark, "test-files")
     T.write_tokens(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_path("word_bpe_49k.json"))
     assert T.read_tokens(spark, path).count() == 0
+
+
+def test_query_equals_the_library(spark, sf001):
+    from tokenizers import Tokenizer
+
+    library, at, expected = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), 0, []
+    for r in Q.table(spark, sf001, "documents").orderBy("doc_id").collect():
+        ids = np.array([*library.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected.append((r.doc_id, at, len(ids), zlib.crc32(ids)))
+        at += len(ids)
+    assert sorted(tuple(r)[:4] for r in Q.token_files_round_trip(spark, sf001).collect()) == expected

@@ -103,6 +103,12 @@ def decode_block(n_ids: int, words: bytes, states: bytes, places: list[int], crc
     return ids
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """Two bytes an id where the vocabulary allows it, else four."""
+    largest = max(end_id, *encoder(tokenizer).library.get_vocab().values())
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every document, append ``end_id``, and write all ids below ``path`` in ascending
     order of the documents: ``table`` holds the counts of the ids, ``blocks`` the ids.
@@ -113,7 +119,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    end = np.array([end_id], "<u4").tobytes()
+    kind = np.dtype(id_type(tokenizer, end_id))
+    end = np.array([end_id], kind).tobytes()
 
     def encoded(batches) -> Iterator:
         import pyarrow as pa
@@ -122,7 +129,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                tokens = [t + end for t in encode(part.column("text").to_pylist())]
+                tokens = [np.frombuffer(t, "<u4").astype(kind).tobytes() + end for t in encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.binary())], names=["id", "ids"])
 
     def count(batches) -> Iterator:
@@ -130,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
 
         total = np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
             new[:len(total)] += total
             total = new
         seen = np.flatnonzero(total)
@@ -150,8 +157,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
         names = [f.split()[0] for f in BLOCKS.split(", ")]
 
         def block(docs: list, tokens: list[bytes]) -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(tokens), "<u4")
-            row = (part, number, docs, [len(t) // 4 for t in tokens], *encode_block(ids, table.value), zlib.crc32(ids))
+            ids = np.frombuffer(b"".join(tokens), kind).astype("<u4")
+            row = (part, number, docs, [len(t) // kind.itemsize for t in tokens], *encode_block(ids, table.value), zlib.crc32(ids))
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
         docs, tokens, size = [], [], 0
@@ -159,7 +166,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
             for doc, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
                 docs.append(doc)
                 tokens.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // kind.itemsize
                 if size >= BLOCK_TOKENS:
                     yield block(docs, tokens)
                     docs, tokens, size, number = [], [], 0, number + 1

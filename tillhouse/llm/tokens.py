@@ -13,6 +13,7 @@ import unicodedata
 NOT_BY_WORD = re.compile(r"\s \s|<\|")
 MARKS = (",", ".")
 KNOWN_WORDS = 1_500_000  # in each Python process: about 300 MB
+BETWEEN, WORDS_AT_ONCE = "|", 500  # new words go to the library in one string, with this mark between them
 
 
 @functools.cache
@@ -35,13 +36,27 @@ class Encoder:
         self.library.no_padding()
         self.known: dict[str, bytes] = {}  # by the word behind a blank
         self.marks = dict(zip(MARKS, self._whole(list(MARKS))))
+        self.between = self._whole([" " + BETWEEN])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         import numpy as np
 
-        found = self.library.encode_batch(texts, add_special_tokens=False)
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word behind a blank. A string for every word would take twice the time."""
+        import numpy as np
+
+        apart = [w for w in words if BETWEEN in w or not w] if len(self.between) == 4 else words
+        found = dict(zip(apart, self._whole([" " + w for w in apart])))
+        words = [w for w in words if w not in found]
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._whole([f" {f' {BETWEEN} '.join(group)} {BETWEEN}" for group in groups])):
+            ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.between, "<u4")) * 4).tolist()
+            found.update(zip(group, [ids[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)], strict=True))
+        return found
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null and empty ones."""
         cut = [None if not t or NOT_BY_WORD.search(t) else t.split(" ") for t in texts]
@@ -53,7 +68,7 @@ class Encoder:
             # a comma or full stop behind a letter is a token of its own
             marked = [w for w in new if w[-1:] in MARKS and stays_letter(w[-2:-1])]
             words = list(new.difference(marked).union({w[:-1] for w in marked}.difference(self.known)))
-            self.known.update(zip(words, self._whole([" " + w for w in words])))
+            self.known.update(self._words(words))
             for w in marked:
                 self.known[w] = self.known[w[:-1]] + self.marks[w[-1]]
         whole = [t for t, words in zip(texts, cut) if t and words is None]
