@@ -47,7 +47,7 @@ class Ranges:
 
     def __init__(self, symbols: np.ndarray):
         self.sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(mix(symbols) * powers(len(symbols)), out=self.sums[1:])
+        np.cumsum(mix(symbols.astype(np.uint64)) * powers(len(symbols)), out=self.sums[1:])
         self.inverse = np.multiply.accumulate(np.full(len(symbols) + 1, INVERSE))
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -115,26 +115,35 @@ def repeated(docs: DataFrame, kind: Sequences, result: str, id_col: str = "doc_i
             symbols, begins = kind.split(part.column("text"))
             if not len(symbols):
                 continue
-            ranges, (at, doc) = Ranges(symbols), _listed(part.column("open"))
-            starts = (at + begins[doc])[:, None] - np.arange(reach + 1)
-            inside = (starts >= begins[doc][:, None]) & (starts + kind.size <= begins[doc + 1][:, None])
-            starts = np.unique(starts[inside])
-            doc = np.searchsorted(begins, starts, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ranges.hash(starts, starts + kind.size).view(np.int64)), pa.array(part.column("id").to_numpy()[doc]),
-                 pa.array(starts - begins[doc])], names=["window", "id", "at"])
+            at, doc = _listed(part.column("open"))
+            ids, place = part.column("id").to_numpy(), at + begins[doc]
+            order = np.argsort(place, kind="stable")
+            place, doc, done = place[order], doc[order], -1
+            for group in np.split(np.arange(len(place)), np.flatnonzero(np.diff(place // AT_ONCE)) + 1):  # stretches again
+                starts = place[group][:, None] - np.arange(reach + 1)
+                inside = (starts >= begins[doc[group]][:, None]) & (starts + kind.size <= begins[doc[group] + 1][:, None])
+                starts = np.unique(starts[inside])
+                starts = starts[starts > done]  # anchors of the stretch before reach some of these windows too
+                if not len(starts):
+                    continue
+                first, done = starts[0], starts[-1]
+                ranges, text = Ranges(symbols[first:done + kind.size]), np.searchsorted(begins, starts, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ranges.hash(starts - first, starts - first + kind.size).view(np.int64)), pa.array(ids[text]),
+                     pa.array(starts - begins[text])], names=["window", "id", "at"])
 
     def cut(batches) -> Iterator:
         import pyarrow as pa
 
         for part in slices(batches, "text"):
             symbols, begins = kind.split(part.column("text"))
-            change = np.zeros(len(symbols) + 1, np.int64)
+            change = np.zeros(len(symbols) + 1, np.int32)
             for column, before in (("whole", reach), ("starts", 0)):
                 at, doc = _listed(part.column(column))
                 np.add.at(change, np.maximum(begins[doc], begins[doc] + at - before), 1)
                 np.add.at(change, np.minimum(begins[doc + 1], begins[doc] + at + kind.size), -1)
-            stays = np.cumsum(change)[:-1] == 0
+            stays = np.cumsum(change, dtype=np.int32, out=change)[:-1] == 0
+            del symbols, change
             columns = kind.render(part.column("text"), stays, begins)
             yield pa.RecordBatch.from_arrays([part.column("id"), *columns], names=["id", *[c.split()[0] for c in result.split(", ")]])
 

@@ -17,9 +17,9 @@ from tillhouse.llm.repeats import Ranges, Sequences, repeated
 WINDOW, GRAM = 50, 26
 
 
-def byte_symbols(column) -> tuple[np.ndarray, np.ndarray]:
-    data, begins = text_bytes(column)
-    return data.astype(np.uint64), begins
+def places_in(stays: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where each text begins among the bytes that stay, with the end."""
+    return np.cumsum([0, *[np.count_nonzero(stays[a:b]) for a, b in zip(begins, begins[1:])]])
 
 
 def gram_ranks(symbols: np.ndarray, gram: int) -> np.ndarray:
@@ -47,7 +47,7 @@ def render_bytes(column, stays: np.ndarray, begins: np.ndarray) -> list:
     data, _ = text_bytes(column)
     doc, first, last = runs(stays, begins)
     counts = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(column)))]).astype(np.int32)
-    kept = np.concatenate([[0], np.cumsum(stays)])[begins].astype(np.int64)
+    kept = places_in(stays, begins)
     spans = pa.ListArray.from_arrays(pa.array(counts), pa.StructArray.from_arrays([pa.array(first), pa.array(last)], ["start", "end"]))
     whole = data[stays].tobytes()
     return [pa.array(np.diff(begins)), spans, pa.array([whole[a:b] for a, b in zip(kept, kept[1:])], pa.binary())]
@@ -58,14 +58,16 @@ def render_text(column, stays: np.ndarray, begins: np.ndarray) -> list:
     import pyarrow as pa
 
     data, _ = text_bytes(column)
-    if len(data):
-        first = np.flatnonzero((data & 0xC0) != 0x80)
-        stays = np.repeat(np.logical_and.reduceat(stays, first), np.diff(np.append(first, len(data))))
-    kept, whole = np.concatenate([[0], np.cumsum(stays)])[begins], data[stays].tobytes()
+    behind, gone = (data[1:] & 0xC0) == 0x80, ~stays  # bytes that belong to the character before them
+    for _ in range(3):
+        gone[:-1] |= gone[1:] & behind
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & behind
+    kept, whole = places_in(~gone, begins), data[~gone].tobytes()
     return [pa.array([whole[a:b].decode() for a, b in zip(kept, kept[1:])], pa.string())]
 
 
-BYTES = Sequences(byte_symbols, gram_ranks, render_bytes, WINDOW, GRAM, within=False)
+BYTES = Sequences(text_bytes, gram_ranks, render_bytes, WINDOW, GRAM, within=False)
 TEXTS = replace(BYTES, render=render_text)
 
 
