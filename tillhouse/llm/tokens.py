@@ -12,7 +12,7 @@ import unicodedata
 # to the library whole.
 NOT_BY_WORD = re.compile(r"\s \s|<\|")
 MARKS = (",", ".")
-KNOWN_WORDS = 1_500_000  # in each Python process: about 300 MB
+KNOWN_WORDS = 750_000  # in each Python process: about 150 MB
 BETWEEN, WORDS_AT_ONCE = "|", 500  # new words go to the library in one string, with this mark between them
 
 
