@@ -84,3 +84,11 @@ def test_texts_without_repeats_keep_their_rows(spark):
     assert [r.text for r in suffix_dedup.without_repeats(split).orderBy("doc_id").collect()] == ["中" * 30, "�"]
     for module in (suffix_dedup, substring_dedup):
         assert module.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_cut_texts_keep_their_other_columns(spark):
+    passage = "x" + "0123456789" * 6
+    docs = spark.createDataFrame([(1, passage, "a", 7), (2, passage + " é", "b", 8), (3, None, "c", 9), (None, passage, "d", 0)],
+                                 "doc_id long, text string, _id string, id int")
+    got = sorted(map(tuple, suffix_dedup.without_repeats(docs).collect()), key=lambda r: r[2])
+    assert got == [(1, passage, "a", 7), (2, " é", "b", 8), (3, None, "c", 9), (None, passage, "d", 0)]

@@ -82,8 +82,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated passages cut from their texts, and with them the characters that
     they share a byte with. Null texts stay null, and a text of which nothing is left stays as an
-    empty one."""
-    kept = repeated(docs.where(F.col(id_col).isNotNull()), TEXTS, "kept string", id_col, text_col)
-    kept = kept.toDF("_id", "_kept").dropDuplicates(["_id"])
-    text = F.when(F.col(text_col).isNull() | F.col("_kept").isNull(), F.col(text_col)).otherwise(F.col("_kept"))
-    return docs.join(kept, docs[id_col] == kept["_id"], "left").withColumn(text_col, text).select(docs.columns)
+    empty one. An id must name one text: of rows that share an id, all get the text kept of one."""
+    kept = repeated(docs.where(F.col(id_col).isNotNull()), TEXTS, "kept string", id_col, text_col).dropDuplicates(["id"])
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.join(kept, rows["row"][id_col] == kept["id"], "left")
+    text = F.when(F.col("row")[text_col].isNotNull(), F.coalesce("kept", F.col("row")[text_col]))
+    return found.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
