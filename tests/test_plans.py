@@ -28,6 +28,21 @@ def test_lineage_of_validated_lines_has_no_nested_loops(spark, sf001):
     assert "BatchEvalPython" not in plan
 
 
+def test_lines_stay_with_their_invoice_beside_large_dimensions(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # as if no dimension were small
+    try:
+        plan = _plan(Warehouse(spark, sf001).resolved)
+    finally:
+        spark.conf.unset(limit)
+    assert set(re.findall(r"SortMergeJoin \[(\w+)#", plan)) <= {"_key", "trn_cstmr_id", "trn_invc_id"}
+
+
+def test_invoice_lines_are_not_sorted_before_they_meet(spark, sf001):
+    plan = Q.clean_transactions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_incremental_slice_pushes_its_filter_to_the_scan(spark, sf001):
     plan = _plan(Q.incremental_pos_slice(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(arrived_at", plan)

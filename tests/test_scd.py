@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPEN_END, SINCE_ALWAYS
-from tillhouse.operators.scd import explode_versions, scd1_fold, scd2_fold
+from tillhouse.operators.scd import END, START, explode_versions, scd1_fold, scd2_fold
 
 ONE = dt.timedelta(seconds=1)
 
@@ -140,3 +140,15 @@ def test_as_of_join_equals_the_interval_test_and_ignores_stray_dates(spark):
     assert got.select(*ref.columns).exceptAll(ref).count() == 0
     days = asked_days(sales, "key", "at")
     assert versions_of_days(dim, "k", ["v"], days, "").count() <= days.count() + dim.count()
+
+
+def test_versions_listed_by_group_equal_the_interval_test(spark):
+    from tillhouse.operators.joins import point_in_time_join, point_in_time_join_within
+    dim = spark.createDataFrame([("a", 1, dt.datetime(1900, 1, 1), dt.datetime(2024, 1, 9)), ("a", 2, dt.datetime(2024, 1, 10), dt.datetime(2261, 1, 1)),
+                                 ("b", 3, dt.datetime(2024, 1, 5), dt.datetime(2261, 1, 1))], f"k string, v int, {START} timestamp, {END} timestamp")
+    sales = spark.createDataFrame([("i1", "a", dt.datetime(2024, 1, 2)), ("i1", "a", dt.datetime(2024, 1, 12)), ("i1", "b", dt.datetime(2024, 1, 12)),
+                                   ("i2", "b", dt.datetime(2024, 1, 2)), ("i2", "c", dt.datetime(2024, 1, 2)), ("i3", "a", None), (None, None, None)],
+                                  "invoice string, key string, at timestamp")
+    got = point_in_time_join_within(sales, dim, "invoice", ("key", "k"), "at", ["v"], "c_", asked=sales)
+    ref = point_in_time_join(sales, dim, [("key", "k")], F.col("at"), ["v"], "c_").select(*got.columns)
+    assert got.count() == ref.count() == 7 and got.exceptAll(ref).count() == 0
