@@ -38,6 +38,12 @@ def test_lines_stay_with_their_invoice_beside_large_dimensions(spark, sf001):
     assert set(re.findall(r"SortMergeJoin \[(\w+)#", plan)) <= {"_key", "trn_cstmr_id", "trn_invc_id"}
 
 
+def test_lines_are_dealt_to_more_tasks_than_small_tables_need(spark, sf001):
+    plan = _plan(Q.clean_transactions(spark, sf001))
+    assert int(re.search(r"hashpartitioning\(trn_invc_id#\d+, trn_line#\d+L?, (\d+)\)", plan)[1]) > int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_invoice_lines_are_not_sorted_before_they_meet(spark, sf001):
     plan = Q.clean_transactions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1
