@@ -38,6 +38,17 @@ def test_lines_stay_with_their_invoice_beside_large_dimensions(spark, sf001):
     assert set(re.findall(r"SortMergeJoin \[(\w+)#", plan)) <= {"_key", "trn_cstmr_id", "trn_invc_id"}
 
 
+def test_one_sort_of_lines_serves_dedup_and_customer_versions(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # as if no dimension were small
+    try:
+        plan = _plan(Warehouse(spark, sf001).resolved)
+    finally:
+        spark.conf.unset(limit)
+    assert "SortMergeJoin [trn_invc_id#" in plan
+    assert not re.search(r"Sort \[trn_invc_id#\d+ ASC NULLS FIRST\]", plan)
+
+
 def test_lines_are_dealt_to_more_tasks_than_small_tables_need(spark, sf001):
     plan = _plan(Q.clean_transactions(spark, sf001))
     assert int(re.search(r"hashpartitioning\(trn_invc_id#\d+, trn_line#\d+L?, (\d+)\)", plan)[1]) > int(
