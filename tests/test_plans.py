@@ -2,9 +2,11 @@
 loop joins, and filters and column pruning pushed into the Parquet scans."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from tillhouse import session
 from tillhouse.plans import queries as Q
 from tillhouse.plans.warehouse import Warehouse
 
@@ -55,6 +57,14 @@ def test_lines_are_dealt_to_more_tasks_than_small_tables_need(spark, sf001):
         spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("query", [Q.clean_transactions, Q.validate_transactions])
+def test_partitions_grow_in_number_with_the_feed(spark, sf001, monkeypatch, query):
+    monkeypatch.setattr(session, "FEED_BYTES", 1000)
+    size = Path(sf001, "pos_lines.parquet").stat().st_size
+    query(spark, sf001)
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= size / 1000
+
+
 def test_invoice_lines_are_not_sorted_before_they_meet(spark, sf001):
     plan = Q.clean_transactions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1
