@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tillhouse.plans import analysis as A
+from tillhouse.plans.warehouse import TRN_COLUMNS, clean_transactions
 
 FACT = ("trn_id string, trn_date timestamp, date date, l_trn_date timestamp, trn_type string, trn_prd_id string, c_cstmr_id string, "
         "s_str_id string, str_tr_cntry string, m_trn_sale_qty bigint, m_trn_ext_sale_dol decimal(38,9), "
@@ -120,6 +121,19 @@ def test_pairs_in_baskets(spark, large):
     assert got == {(a, b): pytest.approx((n, alone[a], alone[b], n / alone[a], n / alone[b], n * 40 / alone[a] / alone[b])) for (a, b), n in both.items()}
 
 
+def test_invoice_lines_are_the_same_with_fewer_columns(spark):
+    """Made-up lines that often share invoice, line, date and file, some values missing."""
+    draw = random.Random(8)
+    fixed = {"trn_invc_id": ["INV1", "INV2", None], "trn_line": ["1", "2"], "trn_date": ["2023-01-01 10:00:00", "2023-01-02 10:00:00", None]}
+    rows = [(*[draw.choice(fixed.get(c, ["1", "2", "3", None])) for c in TRN_COLUMNS], f"transactions_2023010{draw.choice([1, 2])}T230000.csv")
+            for _ in range(150)]
+    pos = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*TRN_COLUMNS, "src_file"]))
+    whole = clean_transactions(pos)
+    for columns in (["trn_invc_id", "trn_prd_id"], ["trn_cstmr_id", "trn_date"], ["trn_date"], ["trn_qty", "trn_line"]):
+        expected = sorted(map(tuple, whole.select(*columns, "batch_load_ts").collect()), key=str)
+        assert sorted(map(tuple, clean_transactions(pos, columns).collect()), key=str) == expected
+
+
 def test_returns_take_the_oldest_units_left(spark, monkeypatch):
     draw = random.Random(6)
     rows = [(draw.choice(["INV", "RET"]) + f"-{i:03d}", 1 + i % 3, draw.choice(["C1", "C2", "", None]), "P1", draw.choice([1, 2, 3, 5, 0, None]),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tillhouse import session
+from tillhouse.plans import analysis as A
 from tillhouse.plans import queries as Q
 from tillhouse.plans.warehouse import Warehouse
 
@@ -70,6 +71,14 @@ def test_invoice_lines_are_not_sorted_before_they_meet(spark, sf001):
     assert plan.count("RepartitionByExpression") == 1
 
 
+@pytest.mark.parametrize("query, unneeded", [
+    (A.products_bought_together, "trn_sz"),
+])
+def test_invoice_lines_move_only_the_values_that_count(spark, sf001, query, unneeded):
+    plan = _plan(query(spark, sf001))
+    assert "trn_invc_id" in plan and unneeded not in plan
+
+
 def test_incremental_slice_pushes_its_filter_to_the_scan(spark, sf001):
     plan = _plan(Q.incremental_pos_slice(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(arrived_at", plan)
