@@ -74,6 +74,7 @@ def test_invoice_lines_are_not_sorted_before_they_meet(spark, sf001):
 @pytest.mark.parametrize("query, unneeded", [
     (A.products_bought_together, "trn_sz"),
     (A.trace_returns, "trn_dscnt"),
+    (A.predict_repeat_buyers, "trn_prd_id"),
 ])
 def test_invoice_lines_move_only_the_values_that_count(spark, sf001, query, unneeded):
     plan = _plan(query(spark, sf001))
